@@ -89,16 +89,17 @@ def user_durations(lines: DataFrame) -> DataFrame:
     return _user_duration_candidates(lines).where(F.col("duration").isNotNull()).select("user_id", "duration")
 
 
-def rejected_durations(lines: DataFrame) -> DataFrame:
+def rejected_durations(lines: DataFrame, keep: tuple = ("line_id",)) -> DataFrame:
     """Lines the time report rejects for their duration, with the reason.
 
     Lines dropped for having under five fields are not reported, as in the
-    original job. Output: line_id, value (the line as stored), reason.
+    original job. Output: the ``keep`` columns of the line, value (the line
+    as stored) and reason.
     """
     return (
         _user_duration_candidates(lines)
         .where(F.col("duration").isNull())
-        .select("line_id", F.col("raw").alias("value"), F.lit(INVALID_DURATION).alias("reason"))
+        .select(*keep, F.col("raw").alias("value"), F.lit(INVALID_DURATION).alias("reason"))
     )
 
 
