@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewlens.operators import catalog, events
+from viewlens.operators import approx, catalog, events, models
 from viewlens.sources import tables
 
 # One row per view for the SQL forms: copies agree on everything but received_at.
@@ -312,3 +312,64 @@ WHERE v.product_id IS NOT NULL GROUP BY 1"""
 def catalog_category_views(spark: SparkSession, folder: str) -> DataFrame:
     """Views, viewers and viewing time per catalog category of the viewed product."""
     return catalog.catalog_category_views(_ev(spark, folder), tables.products(spark, folder))
+
+
+# ----------------------------------------------------------------- estimates
+
+
+def approx_devices_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct device types per user."""
+    return approx.approx_devices_per_user(_ev(spark, folder))
+
+
+def approx_users_per_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct viewers per product."""
+    return approx.approx_users_per_product(_ev(spark, folder))
+
+
+def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, p90 and p99 duration per category."""
+    return approx.approx_duration_quantiles(_ev(spark, folder))
+
+
+def heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products with at least 1% of all views."""
+    return approx.heavy_hitter_products(_ev(spark, folder), support=0.01)
+
+
+def sampled_category_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Views per category estimated from a 10% sample of events."""
+    return approx.sampled_category_views(_ev(spark, folder), fraction=0.1, seed=42)
+
+
+HEAVY_HITTER_PRODUCTS_SQL = f"""WITH c AS (SELECT product_id, CAST(count(*) AS BIGINT) AS views_est
+                FROM {_VIEWS} v WHERE product_id IS NOT NULL GROUP BY 1)
+SELECT product_id, views_est FROM c WHERE views_est >= 0.01 * (SELECT sum(views_est) FROM c)"""
+
+
+# -------------------------------------------------------------------- models
+
+
+def user_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Users grouped into behaviour segments by k-means."""
+    return models.user_segments(_ev(spark, folder))
+
+
+def device_type_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted device type of app views sent without one."""
+    predictions, _ = models.device_type_imputation(_ev(spark, folder))
+    return predictions
+
+
+def device_type_imputation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out accuracy of the device-type model and of the per-user baseline."""
+    _, report = models.device_type_imputation(_ev(spark, folder))
+    return report
+
+
+# Views per event-time hour, counted when the first copy arrived within two
+# hours after the end of its hour.
+HOURLY_VIEWS_WATERMARK_SQL = f"""SELECT date_trunc('hour', ts) AS window_start, CAST(count(*) AS BIGINT) AS views
+FROM {_VIEWS} v
+WHERE ts IS NOT NULL AND received_at < date_trunc('hour', ts) + INTERVAL 3 HOUR
+GROUP BY 1"""

@@ -8,13 +8,15 @@ their names; the test suite checks one against the other.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlens.operators import audit, events, log_reports, typed_log
-from viewlens.sources import tables
+from viewlens.session import scratch_path
+from viewlens.sources import tables, warehouse
 from viewlens.sources.sinks import report_lines
 from viewlens.functions.time import hour_start
 
@@ -271,3 +273,33 @@ def channel_product_views(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("web_views", F.lit(0)).alias("web_views"),
         F.coalesce("app_views", F.lit(0)).alias("app_views"),
     )
+
+
+# ------------------------------------------------------------------- warehouse
+
+TYPED_LOG_WITH_FILE_SQL = f"""{TYPED_LOG_CTE}
+SELECT line_id, file_id, user_id, ts, product_id, category, duration, device_type FROM typed"""
+
+
+def warehouse_log_load(spark: SparkSession, folder: str, table: str | None = None, path: str | None = None) -> DataFrame:
+    """Parse the landed log lines and store them as a catalog table, read
+    back by name. Without a name, a new table ``typed_log_<id>`` is made;
+    without a path, its files go to a new folder under the shared checkpoint
+    folder."""
+    name = table or f"typed_log_{uuid.uuid4().hex[:10]}"
+    location = path or scratch_path(spark, name)
+    typed = warehouse.typed_lines_with_file(tables.log_lines(spark, folder))
+    return warehouse.store_typed_log(spark, typed, name, location)
+
+
+# ---------------------------------------------------------------- quarantine
+
+QUARANTINE_SQL = f"""{LINE_FIELDS_CTE}, r AS (
+  SELECT line_id, file_id, raw AS value,
+    CASE WHEN len(f) < 5 THEN 'too_few_fields'
+         WHEN ({_timestamp(_trim('f[2]'))}) IS NULL THEN 'invalid_timestamp'
+         WHEN ({_duration(_trim('f[5]'))}) IS NULL THEN 'invalid_duration' END AS reason
+  FROM fields
+  WHERE NOT starts_with(value, 'user_id,timestamp') AND {_trim('value')} <> ''
+)
+SELECT line_id, file_id, value, reason FROM r WHERE reason IS NOT NULL"""
