@@ -39,10 +39,17 @@ def _col(c: Column | str) -> Column:
 
 
 def clean_line(value: Column | str, first_line: Column) -> Column:
-    """Remove what is not part of a line: a trailing ``\\r`` and, on the first
-    line of a file, a leading byte-order mark."""
-    v = F.regexp_replace(_col(value), r"\r\z", "")
-    return F.when(first_line, F.regexp_replace(v, r"\A\x{FEFF}", "")).otherwise(v)
+    """Remove what is not part of a line: a trailing ``\r`` and, on the first
+    line of a file, a leading byte-order mark.
+
+    Plain string functions, not regular expressions: the optimizer inlines
+    this expression into every predicate that reads the cleaned line, so it
+    has to be cheap to evaluate more than once.
+    """
+    v = _col(value)
+    v = F.when(v.endswith("\r"), F.substring(v, F.lit(1), F.length(v) - 1)).otherwise(v)
+    bom = first_line & v.startswith(BYTE_ORDER_MARK)
+    return F.when(bom, F.substring(v, F.lit(2), F.length(v))).otherwise(v)
 
 
 def split_fields(value: Column | str) -> Column:
@@ -52,7 +59,7 @@ def split_fields(value: Column | str) -> Column:
     (the empty line included), exactly as Java's ``String.split(",")``.
     """
     v = _col(value)
-    stripped = F.regexp_replace(v, r",+\z", "")
+    stripped = F.rtrim(v, F.lit(","))
     return (
         F.when((stripped == "") & v.contains(","), F.array().cast("array<string>"))
         .otherwise(F.split(stripped, ",", -1))

@@ -150,19 +150,55 @@ def devices_per_user(devices: DataFrame, key: str = "user_id", value: str = "dev
 # ---------------------------------------------------------- whole report chains
 
 
+def _fields_once(lines: DataFrame) -> DataFrame:
+    """Line records with their fields computed once, in one projection."""
+    return lines.select("first_line", "value", split_fields("value").alias("fields"))
+
+
 def product_views_report(lines: DataFrame) -> DataFrame:
-    """Views per product over line records: ``(product_id, views)``."""
-    return views_per_product(product_views(lines))
+    """Views per product over line records: ``(product_id, views)``.
+
+    One projection maps each line to its product, or to NULL when the line
+    is dropped, and one aggregation counts; the NULL group is removed after
+    aggregating. No filter sits between the scan and the aggregate, so the
+    field split runs once per line.
+    """
+    f = _fields_once(lines)
+    kept = ~F.col("value").startswith(VIEWS_HEADER_PREFIX) & (F.size("fields") >= VIEWS_MIN_FIELDS)
+    keyed = f.select(F.when(kept, field("fields", 3)).alias("product_id"))
+    counts = keyed.groupBy("product_id").agg(F.count(F.lit(1)).alias("views"))
+    return counts.where(F.col("product_id").isNotNull())
 
 
 def user_time_report(lines: DataFrame) -> DataFrame:
-    """Total time per user over line records: ``(user_id, total_time)``."""
-    return total_time_per_user(user_durations(lines))
+    """Total time per user over line records: ``(user_id, total_time)``.
+
+    Lines that are dropped map to a NULL user; lines with a bad duration keep
+    their user but a NULL duration, and a user whose lines all have bad
+    durations is removed after aggregating (it has no counted duration).
+    """
+    f = _fields_once(lines)
+    kept = ~F.col("first_line") & (F.size("fields") >= TIME_MIN_FIELDS)
+    keyed = f.select(
+        F.when(kept, trim_controls(field("fields", 1))).alias("user_id"),
+        F.when(kept, parse_duration(trim_controls(field("fields", 5)))).alias("duration"),
+    )
+    totals = keyed.groupBy("user_id").agg(
+        F.sum(F.col("duration").cast("bigint")).alias("total_time"), F.count("duration").alias("n")
+    )
+    return totals.where(F.col("user_id").isNotNull() & (F.col("n") > 0)).select("user_id", "total_time")
 
 
 def user_devices_report(lines: DataFrame) -> DataFrame:
     """Distinct devices per user over line records: ``(user_id, device_count)``."""
-    return devices_per_user(user_devices(lines))
+    f = _fields_once(lines)
+    kept = ~F.col("value").startswith(DEVICES_HEADER_PREFIX) & (F.size("fields") >= DEVICES_MIN_FIELDS)
+    keyed = f.select(
+        F.when(kept, strip_quotes(trim_controls(field("fields", 1)))).alias("user_id"),
+        F.when(kept, strip_quotes(trim_controls(field("fields", 6)))).alias("device_type"),
+    )
+    counts = keyed.groupBy("user_id").agg(F.count_distinct("device_type").alias("device_count"))
+    return counts.where(F.col("user_id").isNotNull())
 
 
 # name -> (builder, key column, metric column)
