@@ -201,6 +201,61 @@ def user_devices_report(lines: DataFrame) -> DataFrame:
     return counts.where(F.col("user_id").isNotNull())
 
 
+def combined_reports(lines: DataFrame) -> DataFrame:
+    """All three reports from one pass over the lines: ``(report, key, metric)``.
+
+    Each line yields one row per report (``inline`` of a three-element
+    array, no join), keyed by that report's own rules, and a single
+    aggregation on (report, key) produces every report's groups. The input
+    is read once instead of three times; the shuffle carries partial
+    aggregates only.
+    """
+    f = _fields_once(lines)
+    views_kept = ~F.col("value").startswith(VIEWS_HEADER_PREFIX) & (F.size("fields") >= VIEWS_MIN_FIELDS)
+    time_kept = ~F.col("first_line") & (F.size("fields") >= TIME_MIN_FIELDS)
+    dev_kept = ~F.col("value").startswith(DEVICES_HEADER_PREFIX) & (F.size("fields") >= DEVICES_MIN_FIELDS)
+    no_int = F.lit(None).cast("int")
+    no_str = F.lit(None).cast("string")
+
+    def row(name, key, duration, device):
+        return F.struct(
+            F.lit(name).alias("report"), key.alias("key"), duration.alias("duration"), device.alias("device")
+        )
+
+    rows = f.select(
+        F.inline(
+            F.array(
+                row(VIEWS_PER_PRODUCT, F.when(views_kept, field("fields", 3)), no_int, no_str),
+                row(
+                    TOTAL_TIME_PER_USER,
+                    F.when(time_kept, trim_controls(field("fields", 1))),
+                    F.when(time_kept, parse_duration(trim_controls(field("fields", 5)))),
+                    no_str,
+                ),
+                row(
+                    DEVICES_PER_USER,
+                    F.when(dev_kept, strip_quotes(trim_controls(field("fields", 1)))),
+                    no_int,
+                    F.when(dev_kept, strip_quotes(trim_controls(field("fields", 6)))),
+                ),
+            )
+        )
+    ).where(F.col("key").isNotNull())
+    agg = rows.groupBy("report", "key").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.col("duration").cast("bigint")).alias("total"),
+        F.count("duration").alias("n_duration"),
+        F.count_distinct("device").alias("devices"),
+    )
+    metric = (
+        F.when(F.col("report") == VIEWS_PER_PRODUCT, F.col("n"))
+        .when(F.col("report") == TOTAL_TIME_PER_USER, F.col("total"))
+        .otherwise(F.col("devices"))
+    )
+    keep = (F.col("report") != TOTAL_TIME_PER_USER) | (F.col("n_duration") > 0)
+    return agg.where(keep).select("report", "key", metric.alias("metric"))
+
+
 # name -> (builder, key column, metric column)
 REPORTS = {
     VIEWS_PER_PRODUCT: (product_views_report, "product_id", "views"),

@@ -24,8 +24,10 @@ import argparse
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from viewlens.operators.log_reports import REPORTS, TOTAL_TIME_PER_USER, rejected_durations
+from viewlens.operators.log_reports import REPORTS, TOTAL_TIME_PER_USER, combined_reports, rejected_durations
+from viewlens.session import checkpoint_dir
 from viewlens.sources.sinks import write_report_tsv
 from viewlens.sources.text import scan_log_lines
 
@@ -53,20 +55,39 @@ def run_report(
 def run_all_reports(spark: SparkSession, input_path: str, output_root: str, single_file: bool = False) -> dict:
     """Run the three reports over the same files, one output folder each.
 
-    Returns the output folder of each report (and of the rejected lines).
+    The files are scanned once: ``combined_reports`` aggregates all three
+    reports in one pass, and that result (one row per report key, far
+    smaller than the input) is checkpointed to the shared checkpoint folder,
+    so the three writes read it instead of rescanning the input and a lost
+    executor does not send them back to the files. The time report's
+    rejected lines are a second, row-level pass. Returns each output folder.
     """
     root = output_root.rstrip("/")
-    outputs = {}
-    for report in REPORTS:
-        out = f"{root}/{report}"
-        rejected = f"{root}/{TOTAL_TIME_PER_USER}{REJECTED_SUFFIX}" if report == TOTAL_TIME_PER_USER else None
-        run_report(spark, report, input_path, out, rejected_path=rejected, single_file=single_file)
-        outputs[report] = out
-        if rejected:
-            outputs[report + REJECTED_SUFFIX] = rejected
+    outputs = {report: f"{root}/{report}" for report in REPORTS}
+    rejected = f"{root}/{TOTAL_TIME_PER_USER}{REJECTED_SUFFIX}"
+    existing = [p for p in [*outputs.values(), rejected] if _exists(spark, p)]
+    if existing:
+        raise FileExistsError(f"output folder already exists: {existing[0]}")
+    checkpoint_dir(spark)
+    lines = scan_log_lines(spark, input_path)
+    combined = combined_reports(lines).checkpoint()
+    for report, path in outputs.items():
+        _, key, metric = REPORTS[report]
+        part = combined.where(F.col("report") == report).select(F.col("key").alias(key), F.col("metric").alias(metric))
+        write_report_tsv(part, key, metric, path, single_file=single_file)
+    rejected_durations(lines, keep=("file_path",)).write.mode("errorifexists").parquet(rejected)
+    outputs[TOTAL_TIME_PER_USER + REJECTED_SUFFIX] = rejected
     return outputs
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, through the Hadoop file system of the path."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="viewlens.plans.jobs", description="Run a view-log report job.")
     p.add_argument("report", choices=[*REPORTS, ALL])

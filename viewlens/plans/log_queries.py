@@ -9,7 +9,6 @@ their names; the test suite checks one against the other.
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,6 @@ from pyspark.sql import functions as F
 from viewlens.operators import audit, events, log_reports, typed_log
 from viewlens.session import scratch_path
 from viewlens.sources import tables, warehouse
-from viewlens.sources.sinks import report_lines
 from viewlens.functions.time import hour_start
 
 # ------------------------------------------------------------ SQL building blocks
@@ -111,11 +109,10 @@ def user_devices_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def all_report_lines(lines: DataFrame) -> DataFrame:
     """The three reports over the same lines as ``(report, value)``, value
-    being the report file line ``key<TAB>number``."""
-    parts = []
-    for name, (build, key, metric) in log_reports.REPORTS.items():
-        parts.append(report_lines(build(lines), key, metric).select(F.lit(name).alias("report"), "value"))
-    return reduce(DataFrame.unionByName, parts)
+    being the report file line ``key<TAB>number``; one scan, one aggregation."""
+    combined = log_reports.combined_reports(lines)
+    value = F.concat(F.col("key"), F.lit("\t"), F.col("metric").cast("string"))
+    return combined.select("report", value.alias("value"))
 
 
 def all_reports_job(spark: SparkSession, folder: str) -> DataFrame:
