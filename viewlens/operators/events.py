@@ -273,25 +273,46 @@ def user_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Sessions per user: a new session starts at a view more than
     ``gap_seconds`` after the previous one (exactly the gap continues it).
 
-    Plan: a window partitioned by user and ordered by ts flags session
-    starts, a running sum numbers them, and one aggregation per
-    (user, session) closes them. The window sorts each user's views; a user
-    with a large share of all views makes one long sorted run that Spark
-    spills as needed, not a group held in memory.
+    Plan, safe for a user holding a large share of all views:
+
+    1. Each view falls in a time bucket ``gap_seconds`` wide. Two views in
+       the same bucket are less than the gap apart, so they always share a
+       session; one hash aggregation per (user, bucket) reduces the views to
+       first and last time, count and duration sum (partial before the
+       shuffle, no sort).
+    2. Only the bucket rows are ordered per user: a bucket starts a new
+       session when its first view is more than the gap after the previous
+       bucket's last view. A user has at most one row per bucket, so this
+       window's groups are bounded by time span (48 rows a day at 30
+       minutes), not by how many views the user has.
+    3. One aggregation per (user, session) closes the sessions.
     """
-    v = distinct_views(events, ["user_id", "ts", "duration"]).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-    w = Window.partitionBy("user_id").orderBy("ts", "event_id")
-    prev = F.lag("ts").over(w)
-    gap = micros_between(prev, F.col("ts"))
-    starts = v.withColumn("new_session", F.when(prev.isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0))
+    v = distinct_views(events, ["user_id", "ts", "duration"]).where(
+        F.col("user_id").isNotNull() & F.col("ts").isNotNull()
+    )
+    gap_us = gap_seconds * 1_000_000
+    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+    bucket = F.floor(micros_between(epoch, F.col("ts")) / F.lit(gap_us))
+    buckets = v.groupBy("user_id", bucket.alias("bucket")).agg(
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.count(F.lit(1)).alias("views"),
+        F.sum(F.col("duration").cast("bigint")).alias("duration_sum"),
+    )
+    w = Window.partitionBy("user_id").orderBy("bucket")
+    prev_last = F.lag("last_ts").over(w)
+    starts = buckets.withColumn(
+        "new_session",
+        F.when(prev_last.isNull() | (micros_between(prev_last, F.col("first_ts")) > gap_us), 1).otherwise(0),
+    )
     numbered = starts.withColumn(
         "session_no", F.sum("new_session").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
     return numbered.groupBy("user_id", "session_no").agg(
-        F.min("ts").alias("session_start"),
-        F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("views"),
-        _sum_duration(),
+        F.min("first_ts").alias("session_start"),
+        F.max("last_ts").alias("session_end"),
+        F.sum("views").alias("views"),
+        F.coalesce(F.sum("duration_sum"), F.lit(0)).cast("bigint").alias("total_duration"),
     ).drop("session_no")
 
 
