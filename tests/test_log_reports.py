@@ -222,3 +222,13 @@ def test_plans_have_partial_aggregation_and_no_python(spark):
         plan = physical_plan(build(lines_from_table(raw)))
         assert "partial_" in plan
         assert "Python" not in plan and "BatchEvalPython" not in plan
+
+
+def test_single_pass_scan_serves_the_prefix_rules(spark, tmp_folder):
+    write_file(tmp_folder, "log.csv", DIRTY_LINES)
+    lines = scan_log_lines(spark, tmp_folder, first_lines=False)
+    assert "first_line" not in lines.columns
+    assert as_dict(lr.product_views_report(lines), "product_id", "views") == DIRTY_A1
+    assert as_dict(lr.user_devices_report(lines), "user_id", "device_count") == DIRTY_A3
+    with pytest.raises(Exception):
+        lr.user_time_report(lines).collect()

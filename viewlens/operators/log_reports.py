@@ -150,9 +150,10 @@ def devices_per_user(devices: DataFrame, key: str = "user_id", value: str = "dev
 # ---------------------------------------------------------- whole report chains
 
 
-def _fields_once(lines: DataFrame) -> DataFrame:
+def _fields_once(lines: DataFrame, first_line: bool = False) -> DataFrame:
     """Line records with their fields computed once, in one projection."""
-    return lines.select("first_line", "value", split_fields("value").alias("fields"))
+    keep = ["first_line", "value"] if first_line else ["value"]
+    return lines.select(*keep, split_fields("value").alias("fields"))
 
 
 def product_views_report(lines: DataFrame) -> DataFrame:
@@ -177,7 +178,7 @@ def user_time_report(lines: DataFrame) -> DataFrame:
     their user but a NULL duration, and a user whose lines all have bad
     durations is removed after aggregating (it has no counted duration).
     """
-    f = _fields_once(lines)
+    f = _fields_once(lines, first_line=True)
     kept = ~F.col("first_line") & (F.size("fields") >= TIME_MIN_FIELDS)
     keyed = f.select(
         F.when(kept, trim_controls(field("fields", 1))).alias("user_id"),
@@ -210,7 +211,7 @@ def combined_reports(lines: DataFrame) -> DataFrame:
     is read once instead of three times; the shuffle carries partial
     aggregates only.
     """
-    f = _fields_once(lines)
+    f = _fields_once(lines, first_line=True)
     views_kept = ~F.col("value").startswith(VIEWS_HEADER_PREFIX) & (F.size("fields") >= VIEWS_MIN_FIELDS)
     time_kept = ~F.col("first_line") & (F.size("fields") >= TIME_MIN_FIELDS)
     dev_kept = ~F.col("value").startswith(DEVICES_HEADER_PREFIX) & (F.size("fields") >= DEVICES_MIN_FIELDS)

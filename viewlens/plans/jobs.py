@@ -45,7 +45,7 @@ def run_report(
 ) -> None:
     """Run one report over the log files under ``input_path``."""
     build, key, metric = REPORTS[report]
-    lines = scan_log_lines(spark, input_path)
+    lines = scan_log_lines(spark, input_path, first_lines=report == TOTAL_TIME_PER_USER)
     write_report_tsv(build(lines), key, metric, output_path, single_file=single_file)
     if report == TOTAL_TIME_PER_USER:
         target = rejected_path or output_path.rstrip("/") + REJECTED_SUFFIX
