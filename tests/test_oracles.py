@@ -8,6 +8,7 @@ import pytest
 from tests.conftest import assert_same_result, data_folder, duck_for
 from viewlens.plans import event_queries as eq
 from viewlens.plans import log_queries as lq
+from viewlens.plans import operator_queries as oq
 
 CASES = [
     (lq.product_views_job, lq.PRODUCT_VIEWS_JOB_SQL),
@@ -60,3 +61,28 @@ SCALES = ["sf0.001", "odd", "sf0.01"]
 def test_query_matches_sql(spark, scale, query, sql):
     folder = data_folder(scale)
     assert_same_result(query(spark, folder), duck_for(folder), sql)
+
+
+OPERATOR_CASES = [
+    (oq.drop_header_prefix, oq.DROP_HEADER_PREFIX_SQL),
+    (oq.drop_first_line, oq.DROP_FIRST_LINE_SQL),
+    (oq.filter_min_fields, oq.FILTER_MIN_FIELDS_SQL),
+    (oq.filter_valid_duration, oq.FILTER_VALID_DURATION_SQL),
+    (oq.project_product_views, oq.PROJECT_PRODUCT_VIEWS_SQL),
+    (oq.project_user_durations, oq.PROJECT_USER_DURATIONS_SQL),
+    (oq.project_user_devices, oq.PROJECT_USER_DEVICES_SQL),
+    (oq.split_fields, oq.SPLIT_FIELDS_SQL),
+    (oq.trim_fields, oq.TRIM_FIELDS_SQL),
+    (oq.strip_quotes_query, oq.STRIP_QUOTES_SQL),
+    (oq.sort_by_key, oq.SORT_BY_KEY_SQL),
+    (oq.write_result_tsv, oq.WRITE_RESULT_TSV_SQL),
+    (eq.heavy_hitter_products, eq.HEAVY_HITTER_PRODUCTS_SQL),
+    (lq.warehouse_log_load, lq.TYPED_LOG_WITH_FILE_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("query,sql", OPERATOR_CASES, ids=[q.__name__ for q, _ in OPERATOR_CASES])
+def test_operator_query_matches_sql(spark, scale, query, sql):
+    folder = data_folder(scale)
+    assert_same_result(query(spark, folder), duck_for(folder), sql)
