@@ -16,6 +16,7 @@ from viewlens.sources.text import scan_log_lines
 
 HEADER6 = "user_id,timestamp,product_id,category,duration,device_type"
 
+# Made-up clean log rows for the test.
 CLEAN_ROWS = [
     "u1,2024-03-01 09:00:00,p10,garden,30,mobile",
     "u1,2024-03-01 09:05:00,p2,toys,45,desktop",
@@ -23,7 +24,7 @@ CLEAN_ROWS = [
     "u2,2024-03-02 11:00:00,p10,garden,60,tablet",
 ]
 
-# Dirty lines with one kind of fault each; T and c fill columns no report reads.
+# Made-up dirty lines for the test, one kind of fault each; T and c fill columns no report reads.
 DIRTY_LINES = [
     HEADER6,
     "A,T,P1,c,10,phone",

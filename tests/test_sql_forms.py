@@ -1,4 +1,4 @@
-"""Every stored-table query equals its SQL statement of the same result,
+"""Every stored-table query equals its SQL form of the same result,
 evaluated by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ CASES = [
     (lq.duration_rejects, lq.DURATION_REJECTS_SQL),
     (lq.typed_log_parse, lq.TYPED_LOG_PARSE_SQL),
     (lq.web_hourly_views, lq.WEB_HOURLY_VIEWS_SQL),
-    (lq.category_views_sql, lq.CATEGORY_VIEWS_SQL_ORACLE),
+    (lq.category_views_sql, lq.CATEGORY_VIEWS_FROM_ZERO_SQL),
     (lq.file_quality_audit, lq.FILE_QUALITY_AUDIT_SQL),
     (lq.drop_reasons_per_report, lq.DROP_REASONS_PER_REPORT_SQL),
     (lq.duplicate_lines, lq.DUPLICATE_LINES_SQL),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from viewlens.operators.approx import sample_fraction
 from viewlens.operators.events import distinct_views
+from viewlens.session import checkpoint_dir
 
 # Device classes for the device mix of a user; other spellings map by their stem.
 DEVICE_CLASSES = ["mobile", "desktop", "tablet", "tv"]
@@ -174,7 +175,14 @@ def device_type_imputation(events: DataFrame, seed: int = 42, smoothing: float =
     tenth. The back-off model is kept only when it beats the baseline on a
     validation share of the training views.
     """
-    v = distinct_views(events, ["user_id", "device_type", "ts"]).withColumn("part", _day_part(F.col("ts")))
+    checkpoint_dir(events.sparkSession)
+    # The views feed seven fits and evaluations: checkpoint them once to the
+    # shared folder so each reads the de-duplicated views, not the raw events.
+    v = (
+        distinct_views(events, ["user_id", "device_type", "ts"])
+        .withColumn("part", _day_part(F.col("ts")))
+        .checkpoint()
+    )
     labelled = v.where(F.col("device_type").isNotNull())
     is_test = sample_fraction(F.col("event_id"), HOLDOUT, seed)
     rest = labelled.where(~is_test)

@@ -59,7 +59,7 @@ TYPED_LOG_CTE = f"""{LINE_FIELDS_CTE}, typed AS (
   FROM fields WHERE NOT starts_with(value, 'user_id,timestamp')
 )"""
 
-# ------------------------------------------------------------ reference reports
+# -------------------------------------------------------------- the log reports
 
 PRODUCT_VIEWS_JOB_SQL = f"""{LINE_FIELDS_CTE}
 SELECT f[3] AS product_id, CAST(count(*) AS BIGINT) AS views
@@ -156,7 +156,8 @@ FROM {typed_log}
 WHERE duration IS NOT NULL AND duration >= :min_duration
 GROUP BY category"""
 
-CATEGORY_VIEWS_SQL_ORACLE = f"""{TYPED_LOG_CTE}
+# The same result at the default bound of 0, from the stored lines.
+CATEGORY_VIEWS_FROM_ZERO_SQL = f"""{TYPED_LOG_CTE}
 SELECT category, CAST(count(*) AS BIGINT) AS views, CAST(sum(duration) AS BIGINT) AS total_duration
 FROM typed WHERE duration IS NOT NULL AND duration >= 0 GROUP BY category"""
 
