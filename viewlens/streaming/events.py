@@ -19,7 +19,7 @@ again, later, with the same ``event_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
@@ -166,7 +166,7 @@ COUNTED_SCHEMA = StructType(
 )
 
 
-def on_time(ts: F.Column, received_at: F.Column, lateness_seconds: int) -> F.Column:
+def on_time(ts: Column, received_at: Column, lateness_seconds: int) -> Column:
     """True when a copy arrived before the end of its hour plus the lateness."""
     deadline = hour_start(ts) + F.make_dt_interval(F.lit(0), F.lit(1), F.lit(0), F.lit(lateness_seconds))
     return received_at < deadline
@@ -181,18 +181,15 @@ def write_counted_views(batch: DataFrame, batch_id: int, table_path: str, latene
     exactly when its first copy is on time.
     """
     spark = batch.sparkSession
-    firsts = first_copies(batch.where(F.col("ts").isNotNull()).select("event_id", "ts", "received_at"))
+    firsts = first_copies(batch.select("event_id", "ts", "received_at"))
     earlier = batches.read_batches(spark, table_path, COUNTED_SCHEMA, before=batch_id).select("event_id")
     candidates = firsts.join(earlier, "event_id", "left_anti")
-    counted = candidates.where(on_time(F.col("ts"), F.col("received_at"), lateness_seconds)).select(
-        "event_id", hour_start(F.col("ts")).alias("window_start"), "received_at"
-    )
-    # Views whose first copy is late are recorded too (with no window), so a
-    # later on-time-looking copy of them is never counted.
-    late = candidates.where(~on_time(F.col("ts"), F.col("received_at"), lateness_seconds)).select(
-        "event_id", F.lit(None).cast("timestamp_ntz").alias("window_start"), "received_at"
-    )
-    batches.write_batch(counted.unionByName(late), table_path, batch_id)
+    # Every view is recorded once, by its first copy; only views whose first
+    # copy has a time and came in time get a window. Recording the others too
+    # means a later copy of them is never counted.
+    counts = F.coalesce(on_time(F.col("ts"), F.col("received_at"), lateness_seconds), F.lit(False))
+    window = F.when(counts, hour_start(F.col("ts")))
+    batches.write_batch(candidates.select("event_id", window.alias("window_start"), "received_at"), table_path, batch_id)
 
 
 def start_hourly_views(
