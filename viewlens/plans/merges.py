@@ -40,20 +40,24 @@ def merge_event_batch(events: DataFrame, table_path: str, batch_id: int) -> None
     The batch is reduced to each event's first copy; an event already stored
     by another batch with an earlier or equal ``received_at`` is skipped, so
     redeliveries are absorbed. The stored side is first narrowed to the
-    batch's own event ids with a semi-join, so only matching ids take part
-    in the comparison.
+    batch's own event ids with a semi-join that broadcasts those ids (when
+    their counted number is within ``BROADCAST_KEYS_LIMIT``), so the stored
+    table is scanned, not shuffled.
     """
     spark = events.sparkSession
-    fresh = first_copies(events).select(*EVENT_SCHEMA.fieldNames())
-    others = batches.read_batches(spark, table_path, EVENT_SCHEMA).where(F.col(batches.BATCH_COLUMN) != batch_id)
-    stored = others.select("event_id", F.col("received_at").alias("stored_at")).join(
-        fresh.select("event_id"), "event_id", "left_semi"
-    )
-    stored_first = stored.groupBy("event_id").agg(F.min("stored_at").alias("stored_at"))
-    keep = fresh.join(stored_first, "event_id", "left").where(
-        F.col("stored_at").isNull() | (F.col("received_at") < F.col("stored_at"))
-    )
-    batches.write_batch(keep.select(*EVENT_SCHEMA.fieldNames()), table_path, batch_id)
+    fresh = first_copies(events).select(*EVENT_SCHEMA.fieldNames()).persist()
+    try:
+        others = batches.read_batches(spark, table_path, EVENT_SCHEMA).where(F.col(batches.BATCH_COLUMN) != batch_id)
+        keys = fresh.select("event_id")
+        right = F.broadcast(keys) if keys.count() <= batches.BROADCAST_KEYS_LIMIT else keys
+        stored = others.select("event_id", F.col("received_at").alias("stored_at")).join(right, "event_id", "left_semi")
+        stored_first = stored.groupBy("event_id").agg(F.min("stored_at").alias("stored_at"))
+        keep = fresh.join(stored_first, "event_id", "left").where(
+            F.col("stored_at").isNull() | (F.col("received_at") < F.col("stored_at"))
+        )
+        batches.write_batch(keep.select(*EVENT_SCHEMA.fieldNames()), table_path, batch_id)
+    finally:
+        fresh.unpersist()
 
 
 def read_event_table(spark: SparkSession, table_path: str) -> DataFrame:

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from viewlens.operators.typed_log import typed_log_rows
 from viewlens.sources.text import scan_log_lines
 
+# Largest number of stored file ids broadcast to the anti-join (8 bytes each).
+STORED_FILES_BROADCAST_LIMIT = 5_000_000
+
 TYPED_LOG_TABLE_COLUMNS = [
     "line_id",
     "file_id",
@@ -62,6 +65,8 @@ def store_typed_log(spark: SparkSession, typed: DataFrame, table: str, path: str
         writer.saveAsTable(table)
     else:
         stored_files = spark.table(table).select("file_id").distinct()
+        if stored_files.count() <= STORED_FILES_BROADCAST_LIMIT:
+            stored_files = F.broadcast(stored_files)
         new_rows = rows.join(stored_files, "file_id", "left_anti").select(*TYPED_LOG_TABLE_COLUMNS)
         new_rows.write.insertInto(table)
     spark.catalog.refreshTable(table)
@@ -81,7 +86,3 @@ def run_sql(spark: SparkSession, text: str, args: dict | None = None, **frames:
     referenced as ``{name}`` in the text.
     """
     return spark.sql(text, args=args or {}, **frames)
-
-
-def distinct_file_ids(table: DataFrame) -> DataFrame:
-    return table.select("file_id").where(F.col("file_id").isNotNull()).distinct()

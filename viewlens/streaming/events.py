@@ -131,10 +131,13 @@ def write_first_copies(batch: DataFrame, batch_id: int, table_path: str) -> None
     """One micro-batch of de-duplication: the batch's first copies of events
     not written by an earlier batch."""
     spark = batch.sparkSession
-    fresh = first_copies(batch)
-    earlier = batches.read_batches(spark, table_path, EVENT_SCHEMA, before=batch_id).select("event_id")
-    new = fresh.join(earlier, "event_id", "left_anti").select(*EVENT_SCHEMA.fieldNames())
-    batches.write_batch(new, table_path, batch_id)
+    fresh = first_copies(batch).persist()
+    try:
+        earlier = batches.read_batches(spark, table_path, EVENT_SCHEMA, before=batch_id)
+        new = batches.unseen(fresh, earlier, "event_id").select(*EVENT_SCHEMA.fieldNames())
+        batches.write_batch(new, table_path, batch_id)
+    finally:
+        fresh.unpersist()
 
 
 def start_event_dedup(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -181,15 +184,19 @@ def write_counted_views(batch: DataFrame, batch_id: int, table_path: str, latene
     exactly when its first copy is on time.
     """
     spark = batch.sparkSession
-    firsts = first_copies(batch.select("event_id", "ts", "received_at"))
-    earlier = batches.read_batches(spark, table_path, COUNTED_SCHEMA, before=batch_id).select("event_id")
-    candidates = firsts.join(earlier, "event_id", "left_anti")
+    firsts = first_copies(batch.select("event_id", "ts", "received_at")).persist()
+    earlier = batches.read_batches(spark, table_path, COUNTED_SCHEMA, before=batch_id)
+    candidates = batches.unseen(firsts, earlier, "event_id")
     # Every view is recorded once, by its first copy; only views whose first
     # copy has a time and came in time get a window. Recording the others too
     # means a later copy of them is never counted.
     counts = F.coalesce(on_time(F.col("ts"), F.col("received_at"), lateness_seconds), F.lit(False))
     window = F.when(counts, hour_start(F.col("ts")))
-    batches.write_batch(candidates.select("event_id", window.alias("window_start"), "received_at"), table_path, batch_id)
+    try:
+        out = candidates.select("event_id", window.alias("window_start"), "received_at")
+        batches.write_batch(out, table_path, batch_id)
+    finally:
+        firsts.unpersist()
 
 
 def start_hourly_views(
