@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlens.operators.events import distinct_views, product_views
+from viewlens.operators.events import distinct_views, product_views, views_with
 
 
 def unknown_products(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def unknown_products(events: DataFrame, catalog: DataFrame) -> DataFrame:
 def category_mismatch(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """(product, event category) pairs whose category differs from the
     catalog's once both are trimmed of spaces and lower-cased."""
-    v = distinct_views(events, ["product_id", "category"]).where(F.col("product_id").isNotNull() & F.col("category").isNotNull())
+    v = views_with(events, ["product_id", "category"], required=["product_id", "category"])
     pairs = v.groupBy("product_id", F.col("category").alias("event_category")).agg(F.count(F.lit(1)).alias("views"))
     cat = catalog.where(F.col("category").isNotNull()).select("product_id", F.col("category").alias("catalog_category"))
     joined = pairs.join(cat, "product_id")
@@ -45,7 +45,7 @@ def catalog_category_views(events: DataFrame, catalog: DataFrame) -> DataFrame:
     are joined to the catalog. Unknown products and products without a
     catalog category fall in the NULL category.
     """
-    v = distinct_views(events, ["product_id", "user_id", "duration"]).where(F.col("product_id").isNotNull())
+    v = views_with(events, ["product_id", "user_id", "duration"], required=["product_id"])
     per_pair = v.groupBy("product_id", "user_id").agg(
         F.count(F.lit(1)).alias("views"), F.sum(F.col("duration").cast("bigint")).alias("duration_sum")
     )

@@ -32,6 +32,15 @@ def distinct_views(events: DataFrame, columns: list[str]) -> DataFrame:
     return events.groupBy("event_id").agg(picked).select("event_id", *[F.col(f"v.{c}").alias(c) for c in cols])
 
 
+def views_with(events: DataFrame, columns: list[str], required: list[str] = ()) -> DataFrame:
+    """``distinct_views`` of the given columns, keeping the views whose
+    ``required`` columns are all non-null (decided on the first copy)."""
+    views = distinct_views(events, columns)
+    for c in required:
+        views = views.where(F.col(c).isNotNull())
+    return views
+
+
 def first_copies(events: DataFrame) -> DataFrame:
     """One row per ``event_id``: the copy with the smallest ``received_at``.
 
@@ -60,13 +69,13 @@ def arrivals(events: DataFrame) -> DataFrame:
 
 def product_views(events: DataFrame) -> DataFrame:
     """Distinct views per non-null product: ``(product_id, views)``."""
-    v = distinct_views(events, ["product_id"]).where(F.col("product_id").isNotNull())
+    v = views_with(events, ["product_id"], required=["product_id"])
     return v.groupBy("product_id").agg(F.count(F.lit(1)).alias("views"))
 
 
 def user_time(events: DataFrame) -> DataFrame:
     """Total duration per user over distinct views, as a 64-bit sum."""
-    v = distinct_views(events, ["user_id", "duration"]).where(F.col("user_id").isNotNull() & F.col("duration").isNotNull())
+    v = views_with(events, ["user_id", "duration"], required=["user_id", "duration"])
     return v.groupBy("user_id").agg(F.sum(F.col("duration").cast("bigint")).alias("total_time"))
 
 
@@ -88,7 +97,7 @@ def user_activity_summary(events: DataFrame) -> DataFrame:
     distinct count, which copies do not change. Both come from one
     aggregation over the de-duplicated views.
     """
-    v = distinct_views(events, ["user_id", "duration", "device_type", "ts"]).where(F.col("user_id").isNotNull())
+    v = views_with(events, ["user_id", "duration", "device_type", "ts"], required=["user_id"])
     return v.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("views"),
         _sum_duration(),
@@ -100,7 +109,7 @@ def user_activity_summary(events: DataFrame) -> DataFrame:
 
 def product_activity_summary(events: DataFrame) -> DataFrame:
     """Per product: views, distinct viewers, total and mean duration."""
-    v = distinct_views(events, ["product_id", "user_id", "duration"]).where(F.col("product_id").isNotNull())
+    v = views_with(events, ["product_id", "user_id", "duration"], required=["product_id"])
     return v.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("views"),
         F.count_distinct("user_id").alias("users"),
@@ -111,7 +120,7 @@ def product_activity_summary(events: DataFrame) -> DataFrame:
 
 def category_summary(events: DataFrame) -> DataFrame:
     """Per category as stored: views, distinct viewers, total duration."""
-    v = distinct_views(events, ["category", "user_id", "duration"]).where(F.col("category").isNotNull())
+    v = views_with(events, ["category", "user_id", "duration"], required=["category"])
     return v.groupBy("category").agg(
         F.count(F.lit(1)).alias("views"),
         F.count_distinct("user_id").alias("users"),
@@ -121,13 +130,13 @@ def category_summary(events: DataFrame) -> DataFrame:
 
 def daily_product_views(events: DataFrame) -> DataFrame:
     """Views per product per calendar day of ``ts`` (no zone conversion)."""
-    v = distinct_views(events, ["ts", "product_id"]).where(F.col("ts").isNotNull() & F.col("product_id").isNotNull())
+    v = views_with(events, ["ts", "product_id"], required=["ts", "product_id"])
     return v.groupBy(F.to_date("ts").alias("view_date"), "product_id").agg(F.count(F.lit(1)).alias("views"))
 
 
 def hourly_views(events: DataFrame) -> DataFrame:
     """Views and distinct viewers per clock hour of ``ts``."""
-    v = distinct_views(events, ["ts", "user_id"]).where(F.col("ts").isNotNull())
+    v = views_with(events, ["ts", "user_id"], required=["ts"])
     return v.groupBy(hour_start(F.col("ts")).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("views"), F.count_distinct("user_id").alias("users")
     )
@@ -141,7 +150,7 @@ def device_category_matrix(events: DataFrame) -> DataFrame:
 
 def user_product_views(events: DataFrame) -> DataFrame:
     """Per (user, product): views, total duration and last view time."""
-    v = distinct_views(events, ["user_id", "product_id", "duration", "ts"]).where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
+    v = views_with(events, ["user_id", "product_id", "duration", "ts"], required=["user_id", "product_id"])
     return v.groupBy("user_id", "product_id").agg(
         F.count(F.lit(1)).alias("views"), _sum_duration(), F.max("ts").alias("last_ts")
     )
@@ -177,7 +186,7 @@ def top_products_per_category(events: DataFrame, k: int = 3) -> DataFrame:
     views. Spark plans the ``position <= k`` filter as a per-task group limit
     before the window's shuffle.
     """
-    v = distinct_views(events, ["category", "product_id"]).where(F.col("category").isNotNull() & F.col("product_id").isNotNull())
+    v = views_with(events, ["category", "product_id"], required=["category", "product_id"])
     counts = v.groupBy("category", "product_id").agg(F.count(F.lit(1)).alias("views"))
     w = Window.partitionBy("category").orderBy(F.col("views").desc(), F.col("product_id").asc())
     return (
@@ -235,7 +244,7 @@ def duration_bucket(d: Column) -> Column:
 
 def duration_histogram(events: DataFrame) -> DataFrame:
     """Views per power-of-two duration bucket."""
-    v = distinct_views(events, ["duration"]).where(F.col("duration").isNotNull())
+    v = views_with(events, ["duration"], required=["duration"])
     return v.groupBy(duration_bucket(F.col("duration")).alias("bucket_low")).agg(F.count(F.lit(1)).alias("views"))
 
 
@@ -245,7 +254,7 @@ def duration_median_by_category(events: DataFrame) -> DataFrame:
     ``percentile`` is exact: it keeps a count per distinct duration of the
     category, so its memory grows with distinct durations, not with views.
     """
-    v = distinct_views(events, ["category", "duration"]).where(F.col("category").isNotNull() & F.col("duration").isNotNull())
+    v = views_with(events, ["category", "duration"], required=["category", "duration"])
     return v.groupBy("category").agg(
         F.count(F.lit(1)).alias("n"), F.percentile(F.col("duration"), 0.5).alias("median_duration")
     )
@@ -256,7 +265,7 @@ def device_share_per_day(events: DataFrame) -> DataFrame:
 
     The day total is a window over the small (day, device) count table.
     """
-    v = distinct_views(events, ["ts", "device_type"]).where(F.col("ts").isNotNull())
+    v = views_with(events, ["ts", "device_type"], required=["ts"])
     counts = v.groupBy(F.to_date("ts").alias("view_date"), "device_type").agg(F.count(F.lit(1)).alias("views"))
     day = Window.partitionBy("view_date")
     return counts.withColumn("share", F.col("views") / F.sum("views").over(day))
@@ -264,7 +273,7 @@ def device_share_per_day(events: DataFrame) -> DataFrame:
 
 def crawler_users(events: DataFrame, threshold: int = 60) -> DataFrame:
     """User-hours with at least ``threshold`` views: machine-like accounts."""
-    v = distinct_views(events, ["user_id", "ts"]).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    v = views_with(events, ["user_id", "ts"], required=["user_id", "ts"])
     counts = v.groupBy("user_id", hour_start(F.col("ts")).alias("hour_start")).agg(F.count(F.lit(1)).alias("views"))
     return counts.where(F.col("views") >= threshold)
 
@@ -287,9 +296,7 @@ def user_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
        minutes), not by how many views the user has.
     3. One aggregation per (user, session) closes the sessions.
     """
-    v = distinct_views(events, ["user_id", "ts", "duration"]).where(
-        F.col("user_id").isNotNull() & F.col("ts").isNotNull()
-    )
+    v = views_with(events, ["user_id", "ts", "duration"], required=["user_id", "ts"])
     gap_us = gap_seconds * 1_000_000
     epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
     bucket = F.floor(micros_between(epoch, F.col("ts")) / F.lit(gap_us))

@@ -10,7 +10,6 @@ short line is NULL and an empty field is the empty string; ``ts`` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from viewlens.functions.fields import field, parse_duration, parse_timestamp, split_fields, trim_controls
 from viewlens.operators.log_reports import VIEWS_HEADER_PREFIX, drop_header_prefix
