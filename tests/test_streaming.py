@@ -87,3 +87,20 @@ def test_merging_a_batch_twice_changes_nothing(spark, tmp_folder):
         merges.merge_views_batch(lines_from_table(part), table, batch_id)
     got = as_dict(merges.read_views_totals(spark, table), "product_id", "views")
     assert got == as_dict(lr.product_views_report(lines_from_table(raw)), "product_id", "views")
+
+
+def test_command_line_runs_a_job_and_resumes(spark, tmp_folder):
+    from viewlens.streaming import run
+
+    landing = os.path.join(tmp_folder, "landing")
+    os.makedirs(landing)
+    root, ckpt = os.path.join(tmp_folder, "reports"), os.path.join(tmp_folder, "ckpt")
+    args = ["file-reports", "--landing", landing, "--root", root, "--checkpoint", ckpt, "--available-now"]
+    write_file(landing, "a.csv", [HEADER6, *CLEAN_ROWS])
+    assert run.main(args, spark=spark) == 0
+    write_file(landing, "b.csv", [HEADER6, *CLEAN_ROWS])
+    assert run.main(args, spark=spark) == 0
+    assert run.main(args, spark=spark) == 0
+    views = as_dict(sfi.read_file_reports(spark, root)[lr.VIEWS_PER_PRODUCT], "product_id", "views")
+    assert views == {"p10": 6, "p2": 2}
+    assert run.main(["file-reports", "--landing", landing], spark=spark) == 2
