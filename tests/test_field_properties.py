@@ -16,7 +16,7 @@ from viewlens.functions import fields as fx
 # Characters that matter to the rules: separators, padding (including
 # controls and U+00A0), quotes, signs, ASCII and Arabic-Indic digits, letters.
 ALPHABET = [",", " ", "\t", "\x00", "\x1f", "\u00a0", '"', "+", "-", ".", "e", "x", "a", "Z",
-            "0", "1", "2", "7", "9", "٣", ":", "\r"]
+            "0", "1", "2", "7", "9", "\u0663", ":", "\r"]
 LINES = st.lists(st.text(alphabet=ALPHABET, max_size=24), min_size=1, max_size=150)
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
