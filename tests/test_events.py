@@ -161,3 +161,19 @@ def test_warehouse_load_is_idempotent(spark, tmp_folder):
     assert first == second == lq.typed_log_parse(spark, folder).count()
     assert spark.table(name).columns == warehouse.TYPED_LOG_TABLE_COLUMNS
     spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def test_dedup_and_quarantine_are_stored_tables(spark):
+    from viewlens.plans import event_queries as eq
+
+    folder = data_folder("odd")
+    dedup = eq.event_dedup(spark, folder, table="dedup_store_check")
+    assert spark.catalog.tableExists("dedup_store_check")
+    assert dedup.count() == dedup.select("event_id").distinct().count()
+    bad = eq.event_validation(spark, folder, table="quarantine_store_check")
+    valid = spark.table("quarantine_store_check_valid")
+    total = spark.read.parquet(f"{folder}/view_events.parquet")
+    bad_rows = total.join(bad.select("event_id", "received_at").distinct(), ["event_id", "received_at"], "left_semi")
+    assert valid.count() + bad_rows.count() == total.count()
+    for name in ("dedup_store_check", "quarantine_store_check", "quarantine_store_check_valid"):
+        spark.sql(f"DROP TABLE {name}")

@@ -7,10 +7,13 @@ DuckDB SQL over the tables registered as views under their names.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlens.operators import approx, catalog, events, models
-from viewlens.sources import tables
+from viewlens.session import scratch_path
+from viewlens.sources import tables, warehouse
 
 # One row per view for the SQL forms: copies agree on everything but received_at.
 _VIEWS = "(SELECT DISTINCT ON (event_id) * FROM view_events ORDER BY event_id, received_at)"
@@ -52,9 +55,17 @@ EVENT_DEDUP_SQL = """SELECT DISTINCT ON (event_id) event_id, user_id, ts, produc
 FROM view_events ORDER BY event_id, received_at"""
 
 
-def event_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per event: the first received copy."""
-    return events.first_copies(_ev(spark, folder)).select(*events.EVENT_COLUMNS)
+def _new_table(spark: SparkSession, label: str, table: str | None) -> tuple[str, str]:
+    name = table or f"{label}_{uuid.uuid4().hex[:10]}"
+    return name, scratch_path(spark, name)
+
+
+def event_dedup(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """The app events rewritten with one row per event, its first received
+    copy, stored as a catalog table (a new one unless named) and read back."""
+    name, path = _new_table(spark, "events_dedup", table)
+    dedup = events.first_copies(_ev(spark, folder)).select(*events.EVENT_COLUMNS)
+    return warehouse.save_table(dedup, name, path)
 
 
 USER_ACTIVITY_SUMMARY_SQL = f"""SELECT user_id, CAST(count(*) AS BIGINT) AS views,
@@ -273,9 +284,14 @@ EVENT_VALIDATION_SQL = """SELECT DISTINCT event_id, received_at, reason FROM (
   FROM view_events) r WHERE reason IS NOT NULL"""
 
 
-def event_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Invalid app event rows with the first rule each breaks."""
-    return events.event_validation(_ev(spark, folder))
+def event_validation(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Invalid app event rows with the first rule each breaks, written to a
+    quarantine table (read back), while the valid rows are passed on
+    unchanged to a table of their own (``<quarantine table>_valid``)."""
+    name, path = _new_table(spark, "events_quarantine", table)
+    ev = _ev(spark, folder)
+    warehouse.save_table(events.valid_events(ev), f"{name}_valid", f"{path}_valid")
+    return warehouse.save_table(events.event_validation(ev), name, path)
 
 
 # ------------------------------------------------------------------- catalog

@@ -86,3 +86,13 @@ def run_sql(spark: SparkSession, text: str, args: dict | None = None, **frames:
     referenced as ``{name}`` in the text.
     """
     return spark.sql(text, args=args or {}, **frames)
+
+
+def save_table(df: DataFrame, table: str, path: str | None = None) -> DataFrame:
+    """Store ``df`` as the new catalog table ``table`` (external at ``path``
+    when given) and read it back by name. Fails if the table exists."""
+    writer = df.write.format("parquet").mode("errorifexists")
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(table)
+    return df.sparkSession.table(table)
