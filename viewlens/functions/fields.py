@@ -4,7 +4,7 @@ Every function here returns a Spark ``Column`` built from built-in
 functions only, so the whole parse runs inside whole-stage code generation
 on the executors; no row ever passes through a Python worker.
 
-The rules follow the way the original MapReduce mappers read a line:
+The rules, which each report combines in its own way:
 
 * a line is split at every comma, quotes are not special, and empty fields
   at the end of the line vanish (Java ``String.split`` semantics);

@@ -92,9 +92,9 @@ def user_durations(lines: DataFrame) -> DataFrame:
 def rejected_durations(lines: DataFrame, keep: tuple = ("line_id",)) -> DataFrame:
     """Lines the time report rejects for their duration, with the reason.
 
-    Lines dropped for having under five fields are not reported, as in the
-    original job. Output: the ``keep`` columns of the line, value (the line
-    as stored) and reason.
+    Lines dropped for having under five fields are not reported: they never
+    reach the duration check. Output: the ``keep`` columns of the line,
+    value (the line as stored) and reason.
     """
     return (
         _user_duration_candidates(lines)
