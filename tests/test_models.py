@@ -37,3 +37,18 @@ def test_device_classes(spark):
                                "d string")
     got = [r[0] for r in df.select(models.device_class(df.d)).collect()]
     assert got == ["mobile", "tv", "mobile", "tablet", "desktop", "other", None]
+
+
+def test_segments_are_a_k_means_fixed_point(spark):
+    import numpy as np
+
+    ev = tables.view_events(spark, data_folder("sf0.01"))
+    pdf = models.user_segments(ev, k=5).toPandas()
+    x = pdf[models.SEGMENT_FEATURES].to_numpy(dtype=float)
+    std = x.std(axis=0, ddof=1)
+    std[std == 0] = 1.0
+    z = (x - x.mean(axis=0)) / std
+    labels = pdf["segment"].to_numpy()
+    centres = np.stack([z[labels == s].mean(axis=0) for s in sorted(set(labels))])
+    nearest = np.array(sorted(set(labels)))[np.argmin(((z[:, None, :] - centres[None]) ** 2).sum(axis=2), axis=1)]
+    assert (nearest == labels).mean() >= 0.99
