@@ -233,3 +233,13 @@ def test_single_pass_scan_serves_the_prefix_rules(spark, tmp_folder):
     assert as_dict(lr.user_devices_report(lines), "user_id", "device_count") == DIRTY_A3
     with pytest.raises(Exception):
         lr.user_time_report(lines).collect()
+
+
+def test_nested_landing_folders_are_read(spark, tmp_folder):
+    for day in ("2026/03/04", "2026/03/05"):
+        folder = os.path.join(tmp_folder, *day.split("/"))
+        os.makedirs(folder)
+        write_file(folder, "col-b01.csv.gz", [HEADER6, *CLEAN_ROWS], compress=True)
+    a1, a2, a3 = reports(spark, tmp_folder)
+    assert a1 == {"p10": 6, "p2": 2}
+    assert a2 == {"u1": 200, "u2": 120}
