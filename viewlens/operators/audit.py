@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlens.functions.fields import field, parse_duration, parse_timestamp, split_fields, trim_controls
+from viewlens.functions.time import whole_seconds_between
 from viewlens.operators.log_reports import (
     DEVICES_HEADER_PREFIX,
     DEVICES_MIN_FIELDS,
@@ -143,3 +144,31 @@ def quarantine_reason(value: Column) -> Column:
 def skipped_line(value: Column) -> Column:
     """Header lines and lines empty once trimmed: neither passed nor quarantined."""
     return value.startswith(VIEWS_HEADER_PREFIX) | _blank(value)
+
+
+def file_landing_delay(typed: DataFrame, manifest: DataFrame) -> DataFrame:
+    """How long after its latest view each landed file arrived.
+
+    ``typed`` holds typed log rows with their file_id. Per file with lines
+    and a manifest row: collector, landed_at, last_view_ts (the latest valid
+    view time in the file; lines that arrive late carry earlier times, so
+    the latest one marks the hour the file covers) and delay_seconds (whole
+    seconds from it to landed_at, NULL when the file has no valid time).
+    The lines are reduced to one row per file before the join.
+    """
+    last = typed.groupBy("file_id").agg(F.max("ts").alias("last_view_ts"))
+    joined = last.join(manifest.select("file_id", "collector", "landed_at"), "file_id")
+    delay = whole_seconds_between(F.col("last_view_ts"), F.col("landed_at"))
+    return joined.select("file_id", "collector", "landed_at", "last_view_ts", delay.alias("delay_seconds"))
+
+
+def collector_quality(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Per collector (NULL for files without a manifest row or collector):
+    files, lines, and header, blank, short and bad-duration lines, by the
+    classes of ``file_quality_audit``; each file counted once, from the
+    per-file audit rows, so the join sees one row per file."""
+    per_file = file_quality_audit(lines)
+    collectors = manifest.select("file_id", "collector")
+    joined = per_file.join(collectors, "file_id", "left")
+    sums = [F.sum(c).alias(c) for c in ("lines", "header_lines", "blank_lines", "short_lines", "bad_duration_lines")]
+    return joined.groupBy("collector").agg(F.count(F.lit(1)).alias("files"), *sums)

@@ -301,3 +301,30 @@ QUARANTINE_SQL = f"""{LINE_FIELDS_CTE}, r AS (
   WHERE NOT starts_with(value, 'user_id,timestamp') AND {_trim('value')} <> ''
 )
 SELECT line_id, file_id, value, reason FROM r WHERE reason IS NOT NULL"""
+
+
+# ------------------------------------------------------------ landing audits
+
+FILE_LANDING_DELAY_SQL = f"""{TYPED_LOG_CTE}, last AS (SELECT file_id, max(ts) AS last_view_ts FROM typed GROUP BY 1)
+SELECT l.file_id, m.collector, m.landed_at, l.last_view_ts,
+       CAST(floor((epoch_us(m.landed_at) - epoch_us(l.last_view_ts)) / 1000000.0) AS BIGINT) AS delay_seconds
+FROM last l JOIN log_files m ON l.file_id = m.file_id"""
+
+
+def file_landing_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file: its latest view time and how long after it the file landed."""
+    typed = warehouse.typed_lines_with_file(tables.log_lines(spark, folder))
+    return audit.file_landing_delay(typed, tables.log_files(spark, folder))
+
+
+COLLECTOR_QUALITY_SQL = f"""WITH a AS ({FILE_QUALITY_AUDIT_SQL})
+SELECT m.collector, CAST(count(*) AS BIGINT) AS files, CAST(sum(a.lines) AS BIGINT) AS lines,
+       CAST(sum(a.header_lines) AS BIGINT) AS header_lines, CAST(sum(a.blank_lines) AS BIGINT) AS blank_lines,
+       CAST(sum(a.short_lines) AS BIGINT) AS short_lines,
+       CAST(sum(a.bad_duration_lines) AS BIGINT) AS bad_duration_lines
+FROM a LEFT JOIN log_files m ON a.file_id = m.file_id GROUP BY 1"""
+
+
+def collector_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per collector: files and lines, with header, blank, short and bad-duration lines."""
+    return audit.collector_quality(tables.log_lines(spark, folder), tables.log_files(spark, folder))
