@@ -104,3 +104,34 @@ def test_command_line_runs_a_job_and_resumes(spark, tmp_folder):
     views = as_dict(sfi.read_file_reports(spark, root)[lr.VIEWS_PER_PRODUCT], "product_id", "views")
     assert views == {"p10": 6, "p2": 2}
     assert run.main(["file-reports", "--landing", landing], spark=spark) == 2
+
+
+def test_bounded_dedup_options_agree_when_redeliveries_are_recent(spark, tmp_folder):
+    import datetime as dt
+
+    t0 = dt.datetime(2026, 3, 2, 10, 0, 0)
+    # Made-up events for the test; every redelivery comes within an hour.
+    batches = [
+        [(1, "u1", t0, "P1", "c", 10, "mobile", t0), (2, "u2", t0, "P2", "c", 5, "tv", t0)],
+        [(1, "u1", t0, "P1", "c", 10, "mobile", t0 + dt.timedelta(minutes=50)),
+         (3, "u1", t0, "P1", "c", 7, "tv", t0 + dt.timedelta(hours=1))],
+        [(3, "u1", t0, "P1", "c", 7, "tv", t0 + dt.timedelta(hours=1, minutes=30))],
+    ]
+    landing = os.path.join(tmp_folder, "landing")
+    arrivals = [
+        (lambda i=i, b=b: spark.createDataFrame(b, sev.EVENT_SCHEMA).write.parquet(f"{landing}/a{i:03d}"))
+        for i, b in enumerate(batches)
+    ]
+    views = (os.path.join(tmp_folder, "views"), os.path.join(tmp_folder, "views-ckpt"))
+    dedup = (os.path.join(tmp_folder, "dedup"), os.path.join(tmp_folder, "dedup-ckpt"))
+
+    def start():
+        stream = sev.event_stream(spark, f"{landing}/*")
+        return [
+            sev.start_running(stream, "product_views", *views, dedup_window="2 hours"),
+            sev.start_event_dedup(stream, *dedup, horizon_seconds=7200),
+        ]
+
+    _arrive_and_run(arrivals, start)
+    assert as_dict(sev.read_running(spark, "product_views", views[0]), "product_id", "views") == {"P1": 2, "P2": 1}
+    assert sorted(r["event_id"] for r in sev.read_event_table(spark, dedup[0]).collect()) == [1, 2, 3]

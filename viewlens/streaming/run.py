@@ -45,8 +45,12 @@ def _parser() -> argparse.ArgumentParser:
     add("file-reports", "root")
     add("ingest", "table")
     add("quarantine", "quarantine", "typed")
-    add("event-counts", "table").add_argument("--kind", choices=sorted(sev.RUNNING), required=True)
-    add("event-dedup", "table")
+    counts = add("event-counts", "table")
+    counts.add_argument("--kind", choices=sorted(sev.RUNNING), required=True)
+    counts.add_argument("--dedup-window", help="keep event ids this long (e.g. '6 hours'); default: forever")
+    add("event-dedup", "table").add_argument(
+        "--horizon", type=int, help="seconds back to look for an earlier copy; default: all history"
+    )
     add("hourly", "table").add_argument("--lateness", type=int, default=7200, help="seconds after the hour")
     return p
 
@@ -65,9 +69,9 @@ def start(spark: SparkSession, args: argparse.Namespace) -> list:
         return sfi.start_quarantine(lines, args.quarantine, args.typed, args.checkpoint, now)
     stream = sev.event_stream(spark, args.landing, args.max_files)
     if args.job == "event-counts":
-        return [sev.start_running(stream, args.kind, args.table, args.checkpoint, now)]
+        return [sev.start_running(stream, args.kind, args.table, args.checkpoint, now, args.dedup_window)]
     if args.job == "event-dedup":
-        return [sev.start_event_dedup(stream, args.table, args.checkpoint, now)]
+        return [sev.start_event_dedup(stream, args.table, args.checkpoint, now, args.horizon)]
     return [sev.start_hourly_views(stream, args.table, args.checkpoint, args.lateness, now)]
 
 
