@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlens.functions.time import hour_start, micros_between, week_start, whole_seconds_between
+from viewlens.operators.ordering import limit_rows
 
 EVENT_COLUMNS = ["event_id", "user_id", "ts", "product_id", "category", "duration", "device_type", "received_at"]
 
@@ -159,22 +160,15 @@ def user_product_views(events: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ rankings
 
 
-def _ranked(df: DataFrame, order: list, k: int) -> DataFrame:
-    """The first ``k`` rows in ``order``, numbered from 1 (a top-k: each task
-    keeps its own best ``k`` before the final merge)."""
-    top = df.orderBy(*order).limit(k)
-    return top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
-
-
 def top_products(events: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most viewed products; ties by product_id in byte order."""
-    ranked = _ranked(product_views(events), [F.col("views").desc(), F.col("product_id").asc()], k)
+    ranked = limit_rows(product_views(events), [F.col("views").desc(), F.col("product_id").asc()], k)
     return ranked.select("position", "product_id", "views")
 
 
 def top_users_by_time(events: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` users with the most total viewing time; ties by user_id."""
-    ranked = _ranked(user_time(events), [F.col("total_time").desc(), F.col("user_id").asc()], k)
+    ranked = limit_rows(user_time(events), [F.col("total_time").desc(), F.col("user_id").asc()], k)
     return ranked.select("position", "user_id", "total_time")
 
 
@@ -200,7 +194,7 @@ def report_display_cap(events: DataFrame, n: int = 5000) -> DataFrame:
     """The first ``n`` stored rows, longest views first (nulls last), then by
     event_id and received_at, numbered by position; every stored row takes part."""
     order = [F.col("duration").desc_nulls_last(), F.col("event_id").asc(), F.col("received_at").asc()]
-    ranked = _ranked(events, order, n)
+    ranked = limit_rows(events, order, n)
     return ranked.select("position", *EVENT_COLUMNS)
 
 

@@ -268,15 +268,3 @@ REPORTS = {
 def sort_by_key(report: DataFrame, key: str) -> DataFrame:
     """A report in key byte order (``P10`` before ``P2``)."""
     return report.orderBy(key)
-
-
-def limit_rows(df: DataFrame, order: list, n: int = 5000) -> DataFrame:
-    """The first ``n`` rows in a fixed order, numbered from 1 as ``position``.
-
-    Planned as a top-k (``TakeOrderedAndProject``): each task keeps its own
-    best ``n`` and only those reach the final merge.
-    """
-    from pyspark.sql import Window
-
-    top = df.orderBy(*order).limit(n)
-    return top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
