@@ -167,8 +167,11 @@ def product_views_report(lines: DataFrame) -> DataFrame:
     f = _fields_once(lines)
     kept = ~F.col("value").startswith(VIEWS_HEADER_PREFIX) & (F.size("fields") >= VIEWS_MIN_FIELDS)
     keyed = f.select(F.when(kept, field("fields", 3)).alias("product_id"))
-    counts = keyed.groupBy("product_id").agg(F.count(F.lit(1)).alias("views"))
-    return counts.where(F.col("product_id").isNotNull())
+    # count(product_id) is 0 only for the NULL group of dropped lines. Testing
+    # the aggregate, not the key, keeps the optimizer from pushing the test
+    # below the aggregation, where it would split every line a second time.
+    counts = keyed.groupBy("product_id").agg(F.count("product_id").alias("views"))
+    return counts.where(F.col("views") > 0)
 
 
 def user_time_report(lines: DataFrame) -> DataFrame:
@@ -187,7 +190,9 @@ def user_time_report(lines: DataFrame) -> DataFrame:
     totals = keyed.groupBy("user_id").agg(
         F.sum(F.col("duration").cast("bigint")).alias("total_time"), F.count("duration").alias("n")
     )
-    return totals.where(F.col("user_id").isNotNull() & (F.col("n") > 0)).select("user_id", "total_time")
+    # Dropped lines have no duration either, so n > 0 also removes the NULL
+    # user group, through a test on an aggregate that stays above it.
+    return totals.where(F.col("n") > 0).select("user_id", "total_time")
 
 
 def user_devices_report(lines: DataFrame) -> DataFrame:
@@ -199,7 +204,9 @@ def user_devices_report(lines: DataFrame) -> DataFrame:
         F.when(kept, strip_quotes(trim_controls(field("fields", 6)))).alias("device_type"),
     )
     counts = keyed.groupBy("user_id").agg(F.count_distinct("device_type").alias("device_count"))
-    return counts.where(F.col("user_id").isNotNull())
+    # Kept lines always have a device field, so only the NULL user group of
+    # dropped lines counts 0 devices.
+    return counts.where(F.col("device_count") > 0)
 
 
 def combined_reports(lines: DataFrame) -> DataFrame:

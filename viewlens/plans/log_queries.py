@@ -145,16 +145,22 @@ FROM typed WHERE ts IS NOT NULL GROUP BY 1"""
 
 def web_hourly_views(spark: SparkSession, folder: str) -> DataFrame:
     """Web views (typed log rows, repeats counted) and distinct viewers per clock hour."""
-    rows = typed_log_parse(spark, folder).where(F.col("ts").isNotNull())
-    return rows.groupBy(hour_start(F.col("ts")).alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("views"), F.count_distinct("user_id").alias("users")
+    rows = typed_log_parse(spark, folder)
+    # Rows without a time fall in the NULL hour, whose count of times is 0;
+    # testing that count after aggregating keeps the line parse from running
+    # twice (once in a pushed-down filter, once in the projection).
+    counts = rows.groupBy(hour_start(F.col("ts")).alias("hour_start")).agg(
+        F.count("ts").alias("views"), F.count_distinct("user_id").alias("users")
     )
+    return counts.where(F.col("views") > 0)
 
 
-CATEGORY_VIEWS_SQL = """SELECT category, count(*) AS views, CAST(sum(duration) AS BIGINT) AS total_duration
+CATEGORY_VIEWS_SQL = """SELECT category,
+       count(*) FILTER (WHERE duration >= :min_duration) AS views,
+       CAST(sum(duration) FILTER (WHERE duration >= :min_duration) AS BIGINT) AS total_duration
 FROM {typed_log}
-WHERE duration IS NOT NULL AND duration >= :min_duration
-GROUP BY category"""
+GROUP BY category
+HAVING count(*) FILTER (WHERE duration >= :min_duration) > 0"""
 
 # The same result at the default bound of 0, from the stored lines.
 CATEGORY_VIEWS_FROM_ZERO_SQL = f"""{TYPED_LOG_CTE}
