@@ -88,7 +88,11 @@ def parse_duration(c: Column | str) -> Column:
     non-ASCII digits and values beyond the signed 32-bit range fail.
     """
     c = _col(c)
-    return F.when(c.rlike(DURATION_PATTERN), c.try_cast("int"))
+    # Removing the ASCII digits must leave nothing but an optional sign; the
+    # cast then rejects a misplaced or lone sign and values out of range.
+    # (A character map, not a regular expression: it runs on every line.)
+    rest = F.translate(c, "0123456789", "")
+    return F.when(rest.isin("", "+", "-"), c.try_cast("int"))
 
 
 def parse_timestamp(c: Column | str) -> Column:

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlens.functions.fields import field, parse_duration, split_fields, strip_quotes, trim_controls
+from viewlens.operators.projection import compute_once
 
 # Prefix that marks a header line for the views-per-product report and the typed log.
 VIEWS_HEADER_PREFIX = "user_id,timestamp"
@@ -94,12 +95,19 @@ def rejected_durations(lines: DataFrame, keep: tuple = ("line_id",)) -> DataFram
 
     Lines dropped for having under five fields are not reported: they never
     reach the duration check. Output: the ``keep`` columns of the line,
-    value (the line as stored) and reason.
+    value (the line as stored) and reason. The fields are parsed once per
+    line (``compute_once``), not again inside the filter.
     """
-    return (
-        _user_duration_candidates(lines)
-        .where(F.col("duration").isNull())
-        .select(*keep, F.col("raw").alias("value"), F.lit(INVALID_DURATION).alias("reason"))
+    fields = split_fields("value")
+    parsed = compute_once(
+        lines,
+        *[F.col(c) for c in keep],
+        F.col("raw"),
+        (~F.col("first_line") & (F.size(fields) >= TIME_MIN_FIELDS)).alias("candidate"),
+        parse_duration(trim_controls(field(fields, 5))).alias("duration"),
+    )
+    return parsed.where(F.col("candidate") & F.col("duration").isNull()).select(
+        *keep, F.col("raw").alias("value"), F.lit(INVALID_DURATION).alias("reason")
     )
 
 
