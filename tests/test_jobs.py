@@ -75,3 +75,13 @@ def test_all_reports_one_folder_each(spark, tmp_folder):
     assert read_lines(os.path.join(out, "total_time_per_user")) == ["u1\t100", "u2\t60"]
     assert read_lines(os.path.join(out, "devices_per_user")) == ["u1\t2", "u2\t1"]
     assert jobs.main(["all", src, out], spark=spark) == 1
+
+
+def test_time_report_checks_both_outputs_first(spark, tmp_folder):
+    src = os.path.join(tmp_folder, "in")
+    os.makedirs(src)
+    write_file(src, "log.csv", [HEADER6, *CLEAN_ROWS])
+    out = os.path.join(tmp_folder, "out")
+    os.makedirs(out + jobs.REJECTED_SUFFIX)
+    assert jobs.main(["total_time_per_user", src, out], spark=spark) == 1
+    assert not os.path.exists(out)

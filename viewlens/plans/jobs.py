@@ -43,12 +43,20 @@ def run_report(
     rejected_path: str | None = None,
     single_file: bool = False,
 ) -> None:
-    """Run one report over the log files under ``input_path``."""
+    """Run one report over the log files under ``input_path``.
+
+    Every output folder is checked before anything is written, so an
+    existing one fails the job with no output at all.
+    """
     build, key, metric = REPORTS[report]
-    lines = scan_log_lines(spark, input_path, first_lines=report == TOTAL_TIME_PER_USER)
+    time_report = report == TOTAL_TIME_PER_USER
+    target = (rejected_path or output_path.rstrip("/") + REJECTED_SUFFIX) if time_report else None
+    existing = [p for p in (output_path, target) if p and _exists(spark, p)]
+    if existing:
+        raise FileExistsError(f"output folder already exists: {existing[0]}")
+    lines = scan_log_lines(spark, input_path, first_lines=time_report)
     write_report_tsv(build(lines), key, metric, output_path, single_file=single_file)
-    if report == TOTAL_TIME_PER_USER:
-        target = rejected_path or output_path.rstrip("/") + REJECTED_SUFFIX
+    if time_report:
         rejected_durations(lines, keep=("file_path",)).write.mode("errorifexists").parquet(target)
 
 
