@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlens.operators.events import distinct_views, product_views, views_with
+from viewlens.operators.events import product_views, views_with
 
 
 def unknown_products(events: DataFrame, catalog: DataFrame) -> DataFrame:
