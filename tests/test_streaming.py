@@ -4,6 +4,7 @@ stop and restart after each: final results equal the batch reports."""
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -135,3 +136,35 @@ def test_bounded_dedup_options_agree_when_redeliveries_are_recent(spark, tmp_fol
     _arrive_and_run(arrivals, start)
     assert as_dict(sev.read_running(spark, "product_views", views[0]), "product_id", "views") == {"P1": 2, "P2": 1}
     assert sorted(r["event_id"] for r in sev.read_event_table(spark, dedup[0]).collect()) == [1, 2, 3]
+
+
+def test_a_replayed_batch_is_not_counted_twice(spark, tmp_folder):
+    landing = os.path.join(tmp_folder, "landing")
+    os.makedirs(landing)
+    root, ckpt = os.path.join(tmp_folder, "reports"), os.path.join(tmp_folder, "ckpt")
+
+    def run():
+        query = sfi.start_text_file_reports(sfi.landed_file_stream(spark, landing), root, ckpt)
+        query.awaitTermination()
+
+    write_file(landing, "a.csv", [HEADER6, *CLEAN_ROWS])
+    run()
+    write_file(landing, "b.csv", DIRTY_LINES)
+    run()
+    before = {n: as_dict(df, *lr.REPORTS[n][1:]) for n, df in sfi.read_file_reports(spark, root).items()}
+    # Remove the marker of the last committed batch, as if the job had died
+    # after writing that batch's output but before committing it.
+    commits = os.path.join(ckpt, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    checksum = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+    marker = os.path.join(root, "views", f"batch_id={last}", "_SUCCESS")
+    written = os.path.getmtime(marker)
+    time.sleep(1.1)
+    run()
+    assert os.path.getmtime(marker) > written, "the batch should have been replayed"
+    after = {n: as_dict(df, *lr.REPORTS[n][1:]) for n, df in sfi.read_file_reports(spark, root).items()}
+    assert after == before
+    assert before[lr.VIEWS_PER_PRODUCT]["p10"] == 3
