@@ -177,3 +177,23 @@ def test_dedup_and_quarantine_are_stored_tables(spark):
     assert valid.count() + bad_rows.count() == total.count()
     for name in ("dedup_store_check", "quarantine_store_check", "quarantine_store_check_valid"):
         spark.sql(f"DROP TABLE {name}")
+
+
+def test_reports_on_the_bucketed_dedup_table_skip_the_event_shuffle(spark):
+    import contextlib
+    import io
+
+    from viewlens.plans import event_queries as eq
+
+    folder = data_folder("sf0.001")
+    dedup = eq.event_dedup(spark, folder, table="dedup_bucket_check")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        events.product_views(dedup).explain()
+    plan = out.getvalue()
+    assert "Bucketed: true" in plan
+    assert plan.count("Exchange") == 1  # only the shuffle by product remains
+    assert {r[0]: r[1] for r in events.product_views(dedup).collect()} == {
+        r[0]: r[1] for r in eq.product_views_typed(spark, folder).collect()
+    }
+    spark.sql("DROP TABLE dedup_bucket_check")

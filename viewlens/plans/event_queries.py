@@ -62,10 +62,14 @@ def _new_table(spark: SparkSession, label: str, table: str | None) -> tuple[str,
 
 def event_dedup(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """The app events rewritten with one row per event, its first received
-    copy, stored as a catalog table (a new one unless named) and read back."""
+    copy, stored as a catalog table (a new one unless named) and read back.
+
+    The table is bucketed by event_id: every per-view report run on it
+    merges copies within each bucket, without shuffling the events again.
+    """
     name, path = _new_table(spark, "events_dedup", table)
     dedup = events.first_copies(_ev(spark, folder)).select(*events.EVENT_COLUMNS)
-    return warehouse.save_table(dedup, name, path)
+    return warehouse.save_table(dedup, name, path, bucket_by="event_id")
 
 
 USER_ACTIVITY_SUMMARY_SQL = f"""SELECT user_id, CAST(count(*) AS BIGINT) AS views,

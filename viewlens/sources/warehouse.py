@@ -88,11 +88,22 @@ def run_sql(spark: SparkSession, text: str, args: dict | None = None, **frames:
     return spark.sql(text, args=args or {}, **frames)
 
 
-def save_table(df: DataFrame, table: str, path: str | None = None) -> DataFrame:
+def save_table(
+    df: DataFrame, table: str, path: str | None = None, bucket_by: str | None = None, buckets: int | None = None
+) -> DataFrame:
     """Store ``df`` as the new catalog table ``table`` (external at ``path``
-    when given) and read it back by name. Fails if the table exists."""
+    when given) and read it back by name. Fails if the table exists.
+
+    With ``bucket_by``, rows are stored in ``buckets`` hash buckets of that
+    column (default: the session's shuffle partitions), so later
+    aggregations and joins on it read already co-located rows and skip
+    their shuffle.
+    """
     writer = df.write.format("parquet").mode("errorifexists")
     if path:
         writer = writer.option("path", path)
+    if bucket_by:
+        n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        writer = writer.bucketBy(n, bucket_by)
     writer.saveAsTable(table)
     return df.sparkSession.table(table)
