@@ -53,6 +53,8 @@ CASES = [
     (eq.unknown_products, eq.UNKNOWN_PRODUCTS_SQL),
     (eq.catalog_category_mismatch, eq.CATALOG_CATEGORY_MISMATCH_SQL),
     (eq.catalog_category_views, eq.CATALOG_CATEGORY_VIEWS_SQL),
+    (eq.device_class_views, eq.DEVICE_CLASS_VIEWS_SQL),
+    (eq.category_views_normalised, eq.CATEGORY_VIEWS_NORMALISED_SQL),
 ]
 
 SCALES = ["sf0.001", "odd", "sf0.01"]

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewlens.functions.devices import device_class
 from viewlens.functions.time import hour_start, micros_between, week_start, whole_seconds_between
 from viewlens.operators.ordering import limit_rows
 
@@ -360,3 +361,22 @@ def event_validation(events: DataFrame) -> DataFrame:
 def valid_events(events: DataFrame) -> DataFrame:
     """The rows that pass every rule, unchanged."""
     return with_event_reason(events).where(F.col("reason").isNull()).drop("reason")
+
+
+def device_class_views(events: DataFrame) -> DataFrame:
+    """Views per coarse device class (mobile, desktop, tablet, tv, other;
+    NULL when the view carries no device), folding case, padding and
+    spellings such as ``Móvil`` or ``smart-tv``."""
+    v = distinct_views(events, ["device_type"])
+    return v.groupBy(device_class(F.col("device_type")).alias("device_class")).agg(F.count(F.lit(1)).alias("views"))
+
+
+def category_views_normalised(events: DataFrame) -> DataFrame:
+    """Views, distinct viewers and total duration per category once trimmed
+    of spaces and lower-cased, so ``AUDIO`` and `` audio`` are one row."""
+    v = views_with(events, ["category", "user_id", "duration"], required=["category"])
+    return v.groupBy(F.lower(F.trim(F.col("category"))).alias("category")).agg(
+        F.count(F.lit(1)).alias("views"),
+        F.count_distinct("user_id").alias("users"),
+        _sum_duration(),
+    )

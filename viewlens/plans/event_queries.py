@@ -393,3 +393,32 @@ HOURLY_VIEWS_WATERMARK_SQL = f"""SELECT date_trunc('hour', ts) AS window_start,
 FROM {_VIEWS} v
 WHERE ts IS NOT NULL AND received_at < date_trunc('hour', ts) + INTERVAL 3 HOUR
 GROUP BY 1"""
+
+
+# ------------------------------------------------------------- normalised values
+
+DEVICE_CLASS_VIEWS_SQL = f"""SELECT CASE
+         WHEN device_type IS NULL THEN NULL
+         WHEN regexp_matches(lower(trim(device_type)), 'mob|móvil|movil|phone') THEN 'mobile'
+         WHEN regexp_matches(lower(trim(device_type)), 'desk|pc|computer') THEN 'desktop'
+         WHEN regexp_matches(lower(trim(device_type)), 'tab') THEN 'tablet'
+         WHEN regexp_matches(lower(trim(device_type)), 'tv') THEN 'tv'
+         ELSE 'other' END AS device_class,
+       CAST(count(*) AS BIGINT) AS views
+FROM {_VIEWS} v GROUP BY 1"""
+
+
+def device_class_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Views per normalised device class."""
+    return events.device_class_views(_ev(spark, folder))
+
+
+CATEGORY_VIEWS_NORMALISED_SQL = f"""SELECT lower(trim(category)) AS category, CAST(count(*) AS BIGINT) AS views,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS users,
+       CAST(coalesce(sum(duration), 0) AS BIGINT) AS total_duration
+FROM {_VIEWS} v WHERE category IS NOT NULL GROUP BY 1"""
+
+
+def category_views_normalised(spark: SparkSession, folder: str) -> DataFrame:
+    """Views, viewers and time per trimmed, lower-cased category."""
+    return events.category_views_normalised(_ev(spark, folder))
