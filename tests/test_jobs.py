@@ -85,3 +85,16 @@ def test_time_report_checks_both_outputs_first(spark, tmp_folder):
     os.makedirs(out + jobs.REJECTED_SUFFIX)
     assert jobs.main(["total_time_per_user", src, out], spark=spark) == 1
     assert not os.path.exists(out)
+
+
+def test_any_query_runs_from_the_command_line(spark, tmp_folder):
+    from tests.conftest import data_folder
+    from viewlens.plans import run_query
+
+    names = run_query.available()
+    assert {"product_views_job", "top_products", "sort_by_key", "user_sessions"} <= set(names)
+    out = os.path.join(tmp_folder, "top")
+    assert run_query.main(["top_products", data_folder("sf0.001"), out], spark=spark) == 0
+    assert spark.read.parquet(out).count() == 20
+    assert run_query.main(["top_products", data_folder("sf0.001"), out], spark=spark) == 1
+    assert run_query.main(["no_such_query", "a", "b"], spark=spark) == 2
