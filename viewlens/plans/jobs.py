@@ -23,6 +23,7 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -89,11 +90,15 @@ def run_all_reports(spark: SparkSession, input_path: str, output_root: str, sing
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, through the Hadoop file system of the path."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+    """Whether a path exists: the text source resolves its paths when loaded
+    and reports a missing one as ``PATH_NOT_FOUND``."""
+    try:
+        spark.read.format("text").load(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
 
 
 def _parser() -> argparse.ArgumentParser:
