@@ -168,3 +168,33 @@ def test_a_replayed_batch_is_not_counted_twice(spark, tmp_folder):
     after = {n: as_dict(df, *lr.REPORTS[n][1:]) for n, df in sfi.read_file_reports(spark, root).items()}
     assert after == before
     assert before[lr.VIEWS_PER_PRODUCT]["p10"] == 3
+
+
+def test_hourly_windows_are_final_only_after_their_bound(spark, tmp_folder):
+    import datetime as dt
+
+    h = dt.datetime(2026, 3, 2, 10, 0, 0)
+    # Made-up events for the test: two hours of views, one view too late for its hour.
+    batches = [
+        [(1, "u", h + dt.timedelta(minutes=5), "P", "c", 1, "tv", h + dt.timedelta(minutes=6)),
+         (2, "u", h + dt.timedelta(minutes=50), "P", "c", 1, "tv", h + dt.timedelta(minutes=51))],
+        [(3, "u", h + dt.timedelta(hours=1, minutes=1), "P", "c", 1, "tv", h + dt.timedelta(hours=3, minutes=30)),
+         (4, "u", h + dt.timedelta(minutes=10), "P", "c", 1, "tv", h + dt.timedelta(hours=3, minutes=1))],
+    ]
+    landing = os.path.join(tmp_folder, "landing")
+    arrivals = [
+        (lambda i=i, b=b: spark.createDataFrame(b, sev.EVENT_SCHEMA).write.parquet(f"{landing}/a{i:03d}"))
+        for i, b in enumerate(batches)
+    ]
+    table, ckpt = os.path.join(tmp_folder, "hourly"), os.path.join(tmp_folder, "ckpt")
+
+    def start():
+        return [sev.start_hourly_views(sev.event_stream(spark, f"{landing}/*"), table, ckpt, lateness_seconds=7200)]
+
+    _arrive_and_run(arrivals, start)
+    final = {r["window_start"]: r["views"] for r in sev.read_hourly_views(spark, table).collect()}
+    # Event 4 came 3 h 1 min after 10:00, past 11:00 + 2 h, so it is dropped.
+    assert final == {h: 2, h + dt.timedelta(hours=1): 1}
+    settled = {r["window_start"]: r["views"] for r in sev.read_hourly_views(spark, table, final=False).collect()}
+    # The latest arrival (13:30) is past 10:00's bound (13:00) but not 11:00's (14:00).
+    assert settled == {h: 2}
