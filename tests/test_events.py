@@ -197,3 +197,27 @@ def test_reports_on_the_bucketed_dedup_table_skip_the_event_shuffle(spark):
         r[0]: r[1] for r in eq.product_views_typed(spark, folder).collect()
     }
     spark.sql("DROP TABLE dedup_bucket_check")
+
+
+def test_warehouse_load_appends_only_new_files(spark, tmp_folder):
+    from viewlens.sources.tables import lines_from_table
+
+    folder = data_folder("sf0.001")
+    raw = spark.read.parquet(f"{folder}/raw_log_lines.parquet")
+    ids = sorted(r[0] for r in raw.select("file_id").distinct().collect())
+    first, rest = ids[: len(ids) // 2], ids[len(ids) // 2:]
+    name = "typed_log_increment_check"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    path = f"{tmp_folder}/typed"
+
+    def load(file_ids):
+        part = lines_from_table(raw.where(raw.file_id.isin(file_ids)))
+        return warehouse.store_typed_log(spark, warehouse.typed_lines_with_file(part), name, path)
+
+    load(first)
+    load(ids)  # the first half again, with the rest
+    stored = spark.table(name)
+    assert stored.count() == lq.typed_log_parse(spark, folder).count()
+    assert stored.select("line_id").distinct().count() == stored.count()
+    assert rest
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
