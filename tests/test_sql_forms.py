@@ -26,6 +26,7 @@ CASES = [
     (lq.channel_product_views, lq.CHANNEL_PRODUCT_VIEWS_SQL),
     (lq.file_landing_delay, lq.FILE_LANDING_DELAY_SQL),
     (lq.collector_quality, lq.COLLECTOR_QUALITY_SQL),
+    (lq.report_drift, lq.REPORT_DRIFT_SQL),
     (eq.product_views_typed, eq.PRODUCT_VIEWS_TYPED_SQL),
     (eq.user_time_typed, eq.USER_TIME_TYPED_SQL),
     (eq.user_devices_typed, eq.USER_DEVICES_TYPED_SQL),

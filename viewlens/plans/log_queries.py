@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlens.operators import audit, events, log_reports, typed_log
+from viewlens.plans import event_queries as eq
 from viewlens.session import scratch_path
 from viewlens.sources import tables, warehouse
 from viewlens.functions.time import hour_start
@@ -334,3 +335,50 @@ FROM a LEFT JOIN log_files m ON a.file_id = m.file_id GROUP BY 1"""
 def collector_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Per collector: files and lines, with header, blank, short and bad-duration lines."""
     return audit.collector_quality(tables.log_lines(spark, folder), tables.log_files(spark, folder))
+
+
+# --------------------------------------------------------------- report drift
+
+
+def _drift_sql(name: str, web: str, app: str, key: str, metric: str) -> str:
+    return f"""SELECT '{name}' AS report, coalesce(w.{key}, a.{key}) AS key,
+       coalesce(w.{metric}, 0) AS web_value, coalesce(a.{metric}, 0) AS app_value
+FROM ({web}) w FULL OUTER JOIN ({app}) a ON w.{key} = a.{key}"""
+
+
+# Each log report next to the app-event report, per key, 0 where a side has no row.
+REPORT_DRIFT_SQL = "\nUNION ALL\n".join(
+    [
+        _drift_sql("views_per_product", PRODUCT_VIEWS_JOB_SQL, eq.PRODUCT_VIEWS_TYPED_SQL, "product_id", "views"),
+        _drift_sql("total_time_per_user", USER_TIME_JOB_SQL, eq.USER_TIME_TYPED_SQL, "user_id", "total_time"),
+        _drift_sql("devices_per_user", USER_DEVICES_JOB_SQL, eq.USER_DEVICES_TYPED_SQL, "user_id", "device_count"),
+    ]
+)
+
+
+def report_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each log report next to the same report over the app events, per key:
+    ``(report, key, web_value, app_value)``, 0 where a side has no row.
+
+    Both sides are aggregated before the full outer join on the key, so the
+    join sees one row per key and side.
+    """
+    lines = tables.log_lines(spark, folder)
+    ev = tables.view_events(spark, folder)
+    pairs = [
+        (log_reports.VIEWS_PER_PRODUCT, log_reports.product_views_report(lines), events.product_views(ev), "product_id", "views"),
+        (log_reports.TOTAL_TIME_PER_USER, log_reports.user_time_report(lines), events.user_time(ev), "user_id", "total_time"),
+        (log_reports.DEVICES_PER_USER, log_reports.user_devices_report(lines), events.user_devices(ev), "user_id", "device_count"),
+    ]
+    parts = []
+    for name, web, app, key, metric in pairs:
+        joined = web.withColumnRenamed(metric, "web_value").join(app.withColumnRenamed(metric, "app_value"), key, "full_outer")
+        parts.append(
+            joined.select(
+                F.lit(name).alias("report"),
+                F.col(key).alias("key"),
+                F.coalesce("web_value", F.lit(0)).alias("web_value"),
+                F.coalesce("app_value", F.lit(0)).alias("app_value"),
+            )
+        )
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
