@@ -151,7 +151,8 @@ def remove_repeats(
     """
     others = [c for c in docs.columns if c not in (id_col, text_col, "repeats")]
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    shards = buckets = int(size // shard_bytes) + 1
+    shards = int(size // shard_bytes) + 1
+    buckets = shards // 4 + 1
     rows = docs.select(
         F.pmod(F.xxhash64(F.col(id_col), F.octet_length(text_col)), F.lit(shards)).alias("shard"),
         F.col(id_col).cast("long").alias("id"),
