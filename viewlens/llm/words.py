@@ -98,3 +98,14 @@ def nullable(structs: pa.ChunkedArray) -> pa.StructArray:
     if isinstance(structs, pa.ChunkedArray):
         structs = pa.concat_arrays(structs.chunks) if structs.num_chunks else pa.array([], structs.type)
     return pa.StructArray.from_arrays(structs.flatten(), fields=[f.with_nullable(True) for f in structs.type])
+
+
+def by_size(texts: pa.Array, most: int = 2_000_000):
+    """Slices of a text column of about ``most`` bytes each; a longer text has its own."""
+    size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(texts):
+        done = size[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(size, done + most, "right")))
+        yield texts[start:end]
+        start = end
