@@ -13,11 +13,13 @@ def held_out(id_col: str) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % FOLDS == 0, F.lit(True))
 
 
-def sample(rows: DataFrame, id_col: str, class_col: str, per_class: int) -> DataFrame:
-    """About ``per_class`` rows of each class, the same ones on every run; all rows of a smaller class."""
+def sample(rows: DataFrame, id_col: str, class_col: str, per_class: int | dict) -> DataFrame:
+    """About ``per_class`` rows of each class (a dict has its own number for each), the
+    same ones on every run; all rows of a smaller class."""
     counts = {r[0]: r[1] for r in rows.groupBy(class_col).count().collect()}
     draw = F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) / (1 << 30)
     share = F.lit(0.0)
     for value, count in counts.items():
-        share = F.when(F.col(class_col) == F.lit(value), F.lit(per_class / count)).otherwise(share)
+        most = per_class.get(value, 0) if isinstance(per_class, dict) else per_class
+        share = F.when(F.col(class_col) == F.lit(value), F.lit(most / count)).otherwise(share)
     return rows.where(draw < share)

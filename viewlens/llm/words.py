@@ -78,8 +78,12 @@ class Words:
         self.end = np.flatnonzero(~space & after) + 1
         self.offsets = np.searchsorted(self.start, self.bounds)
 
+    def ranges(self) -> RangeHash:
+        """Hashes of any byte range; equal bytes have equal hashes wherever they are."""
+        return RangeHash(_BYTE[self.data])
+
     def hashes(self) -> np.ndarray:
-        return RangeHash(_BYTE[self.data]).of(self.start, self.end)
+        return self.ranges().of(self.start, self.end)
 
 
 def pack(values: np.ndarray) -> bytes:
