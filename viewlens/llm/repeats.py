@@ -32,9 +32,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewlens.llm.exchange import SENT, SENT_SQL, SHARD_BYTES, SIGN, Grouped, answered, compare_buckets, send, shard_of, shards_for, table_of
 from viewlens.llm.words import RangeHash, U, Words, mix, nullable, pack, unpack
 
-SHARD_BYTES = 2_000_000
 ROUNDS = 2
 
 
@@ -73,19 +73,6 @@ def symbols_of_windows(words: np.ndarray, hashes: RangeHash, window: int) -> np.
     return found
 
 
-class Grouped:
-    """Distinct values in order, with the first and last place and the group of each place."""
-
-    def __init__(self, values: np.ndarray):
-        order = np.argsort(values, kind="stable")
-        ordered = values[order]
-        edge = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]]) if len(values) else np.zeros(0, int)
-        self.values = ordered[edge]
-        self.first, self.last = order[edge], order[np.r_[edge[1:], len(values)] - 1] if len(values) else edge
-        self.group = np.empty(len(values), np.int64)
-        self.group[order] = np.repeat(np.arange(len(edge)), np.diff(np.r_[edge, len(values)]))
-
-
 class Shard:
     """Windows of some documents. Documents are taken in the order of their ids;
     one without an id is compared with none."""
@@ -114,28 +101,6 @@ class Shard:
         return self.hashes.of(at, at + self.window)
 
 
-def _slices(values: np.ndarray, buckets: int):
-    """Buckets of sorted 64-bit values, as (bucket, slice)."""
-    bucket = ((values >> U(32)) * U(buckets)) >> U(32)
-    edge = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]) if len(values) else []
-    for a, b in zip(edge, np.r_[edge[1:], len(values)] if len(values) else [], strict=True):
-        yield int(bucket[a]), slice(int(a), int(b))
-
-
-def _table(columns: dict, schema: pa.Schema) -> pa.Table:
-    return pa.table({f.name: pa.array(columns[f.name], f.type) for f in schema}, schema)
-
-
-_SENT = pa.schema([("bucket", pa.int64()), ("shard", pa.int64()), ("keys", pa.binary()), ("ids", pa.binary())])
-_SENT_SQL = "bucket long, shard long, keys binary, ids binary"
-_SIGN = U(1 << 63)
-
-
-def _send(shard: int, keys: np.ndarray, ids: np.ndarray | None, buckets: int) -> pa.Table:
-    rows = [(b, shard, pack(keys[s]), None if ids is None else pack(ids[s])) for b, s in _slices(keys, buckets)]
-    return _table(dict(zip(_SENT.names, zip(*rows, strict=True) if rows else [[]] * 4, strict=True)), _SENT)
-
-
 def remove_repeats(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 13, joined: bool = False, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
@@ -150,39 +115,27 @@ def remove_repeats(
     an empty table.
     """
     others = [c for c in docs.columns if c not in (id_col, text_col, "repeats")]
-    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    shards = int(size // shard_bytes) + 1
-    buckets = shards // 4 + 1
+    shards, buckets = shards_for(docs, text_col, shard_bytes)
     rows = docs.select(
-        F.pmod(F.xxhash64(F.col(id_col), F.octet_length(text_col)), F.lit(shards)).alias("shard"),
+        shard_of(id_col, text_col, shards).alias("shard"),
         F.col(id_col).cast("long").alias("id"),
         F.col(text_col).alias("text"),
         F.struct(F.lit(0).alias("_"), *(F.col(f"`{c}`") for c in others)).alias("rest"),
     )
 
     def send_symbols(key, table):
-        return _send(key[0].as_py(), Shard(table, window).symbols().values, None, buckets)
-
-    def compare_symbols(table):
-        keys = [unpack(k) for k in table["keys"].to_pylist()]
-        grouped = Grouped(np.concatenate(keys))
-        shared = np.bincount(grouped.group)[grouped.group] > 1
-        bits = [np.packbits(x).tobytes() for x in np.split(shared, np.cumsum([len(k) for k in keys])[:-1])]
-        return _table({"bucket": table["bucket"], "shard": table["shard"], "keys": bits, "ids": [None] * len(bits)}, _SENT)
+        return send(key[0].as_py(), Shard(table, window).symbols().values, None, buckets)
 
     def send_windows(key, table, answers):
         if not table.num_rows:
-            return _send(0, np.zeros(0, np.uint64), None, buckets)
+            return send(0, np.zeros(0, np.uint64), None, buckets)
         shard = Shard(table, window)
         symbols = shard.symbols()
-        bits = dict(zip(answers["bucket"].to_pylist(), answers["keys"].to_pylist(), strict=True))
-        shared = shard.doc[symbols.first] != shard.doc[symbols.last]
-        for b, s in _slices(symbols.values, buckets):
-            shared[s] |= np.unpackbits(np.frombuffer(bits[b], np.uint8), count=s.stop - s.start).astype(bool)
+        shared = answered(symbols.values, answers, buckets) | (shard.doc[symbols.first] != shard.doc[symbols.last])
         among = np.flatnonzero(shared[symbols.group])
         windows = Grouped(shard.windows(among))
         ids = shard.ids[shard.doc[among[windows.first]]]
-        return _send(key[0].as_py(), windows.values, ids.view(np.uint64) ^ _SIGN, buckets)
+        return send(key[0].as_py(), windows.values, ids.view(np.uint64) ^ SIGN, buckets)
 
     def compare_windows(table):
         keys = [unpack(k) for k in table["keys"].to_pylist()]
@@ -192,7 +145,7 @@ def remove_repeats(
         np.minimum.at(least, grouped.group, ids)
         earlier = np.split(least[grouped.group] < ids, np.cumsum([len(k) for k in keys])[:-1])
         found = [pack(k[e]) for k, e in zip(keys, earlier, strict=True)]
-        return _table({"bucket": table["bucket"], "shard": table["shard"], "keys": found, "ids": [None] * len(found)}, _SENT)
+        return table_of({"bucket": table["bucket"], "shard": table["shard"], "keys": found, "ids": [None] * len(found)}, SENT)
 
     def cut(table, answers):
         shard = Shard(table, window) if table.num_rows else None
@@ -227,9 +180,9 @@ def remove_repeats(
         return pa.table({"id": shard.docs["id"], "text": pa.array(texts, pa.string()), "rest": nullable(shard.docs["rest"]), "n_words": np.diff(words.offsets).astype(np.int64), "n_removed": n_removed.astype(np.int64)})
 
     by_shard = rows.groupBy("shard")
-    shared = by_shard.applyInArrow(send_symbols, _SENT_SQL).groupBy("bucket").applyInArrow(compare_symbols, _SENT_SQL)
-    sent = by_shard.cogroup(shared.groupBy("shard")).applyInArrow(send_windows, _SENT_SQL)
-    earlier = sent.groupBy("bucket").applyInArrow(compare_windows, _SENT_SQL)
+    shared = by_shard.applyInArrow(send_symbols, SENT_SQL).groupBy("bucket").applyInArrow(compare_buckets, SENT_SQL)
+    sent = by_shard.cogroup(shared.groupBy("shard")).applyInArrow(send_windows, SENT_SQL)
+    earlier = sent.groupBy("bucket").applyInArrow(compare_windows, SENT_SQL)
     rest = rows.schema["rest"].dataType.simpleString()
     out = by_shard.cogroup(earlier.groupBy("shard")).applyInArrow(cut, f"id long, text string, rest {rest}, n_words long, n_removed long")
     named = {id_col: F.col("id"), text_col: F.col("text")}
