@@ -33,7 +33,7 @@ def plain(docs, words=3, percent=90):
     return sorted(((doc, len(s), least.get(top(i), doc)) for i, ((doc, _), s) in enumerate(zip(docs, sets, strict=True))), key=str)
 
 
-@pytest.mark.parametrize(("shard_bytes", "group"), [(3000, 4), (1_000_000, 256)])
+@pytest.mark.parametrize(("shard_bytes", "group"), [(3000, 4), (1_000_000, 512)])
 def test_equals_all_pairs(spark, shard_bytes, group):
     rng = random.Random(11)
     docs = []

@@ -12,11 +12,12 @@ the members are compared one by one, exactly.
 
 1. Each shard of documents asks which of its parts other shards have too, and
    passes on the sets with such a part. Exact copies count once per shard.
-2. Sets with a common part meet in the group of the smallest set they share one
-   with. A large group is split; the smallest set goes to every split, which
-   joins what is linked with it across them.
-3. Parts that still lie in several classes and several groups send the sets of one
-   class to the groups of the other.
+2. Sets with a common part meet in the group of the set they share one with whose
+   parts are the most common: the likely original of edited copies. A large
+   group is split; the original goes to every split and joins what is linked
+   with it across them.
+3. Parts that still lie in several classes and several groups send the sets
+   outside the largest class to the other groups.
 4. Links become classes by Spark rounds that hang every set on its smallest neighbour.
 
 No pair is left out, whatever the size of a group. Shingles are compared by
@@ -38,7 +39,7 @@ from viewlens.llm.words import RangeHash, U, Words, mix
 from viewlens.session import checkpoint_dir, scratch_path
 
 #: Sets that are compared in one group.
-GROUP = 256
+GROUP = 512
 
 
 class Parts:
@@ -217,9 +218,11 @@ def near_duplicate_classes(
 
     # Parts that several sets have; copies of one set don't count.
     held = read.where("parts is not null").select("key", F.explode("parts").alias("part")).distinct()
-    least = held.groupBy("part").agg(F.min("key").alias("home"), F.max("key").alias("last")).where("home != last").drop("last")
-    held = held.join(least, "part").checkpoint()
-    homes = held.groupBy("key").agg(F.min("home").alias("home"))
+    held = held.join(held.groupBy("part").agg(F.count("*").alias("sets")).where("sets > 1"), "part").checkpoint()
+    # The set whose parts most others have is the likely original of a group of edited copies.
+    weight = held.groupBy("key").agg(F.sum("sets").alias("weight"))
+    heads = held.join(weight, "key").groupBy("part").agg(F.max(F.struct("weight", "key")).alias("head"))
+    homes = held.join(heads, "part").groupBy("key").agg(F.max("head").getField("key").alias("home"))
     splits = homes.groupBy("home").agg((F.count("*") / group).cast("long").alias("most"))
     placed = homes.join(splits, "home").select("key", "home", F.pmod(F.xxhash64("key"), F.col("most") + 1).alias("split")).checkpoint()
     heads = splits.select(F.col("home").alias("key"), "home", F.explode(F.sequence(F.lit(0).cast("long"), "most")).alias("split"))
@@ -238,38 +241,40 @@ def near_duplicate_classes(
     joined = components(near)
 
     # Parts in several classes and several groups: links between those may be missing.
+    # Sets outside a part's largest class ask the other groups that have the part.
     cell = F.xxhash64("home", "split").alias("cell")
     where = placed.select("key", cell).join(joined.withColumnRenamed("node", "key"), "key", "left").select("key", "cell", F.coalesce("root", "key").alias("class"))
     spread = held.select("part", "key").join(where, "key")
-    several = spread.groupBy("part").agg(F.min("class").alias("c"), F.max("class").alias("d"), F.min("cell").alias("e"), F.max("cell").alias("f")).where("c != d and e != f").select("part")
-    spread = spread.join(several, "part").checkpoint()
-    matrix = spread.select("part", F.col("cell").alias("to_cell"), F.col("class").alias("to_class")).distinct()
-    asks = spread.join(matrix, "part").where("cell != to_cell and class < to_class").select("key", "to_cell", "to_class").distinct().checkpoint()
-    asked = asks.groupBy("to_cell", "to_class").agg((F.count("*") / group).cast("long").alias("most"))
-    left = asks.join(asked, ["to_cell", "to_class"]).withColumn("split", F.pmod(F.xxhash64("key"), F.col("most") + 1)).drop("most").join(sets, "key")
-    members = where.select("key", F.col("cell").alias("to_cell"), F.col("class").alias("to_class")).join(asked, ["to_cell", "to_class"])
+    largest = spread.groupBy("part", "class").agg(F.count("*").alias("n"), F.min("cell").alias("c"), F.max("cell").alias("d")).groupBy("part")
+    largest = largest.agg(F.max(F.struct("n", "class")).getField("class").alias("largest"), F.count("*").alias("n"), F.min("c").alias("c"), F.max("d").alias("d"))
+    spread = spread.join(largest.where("n > 1 and c != d").select("part", "largest"), "part").checkpoint()
+    matrix = spread.select("part", F.col("cell").alias("to_cell")).distinct()
+    asks = spread.where("class != largest").join(matrix, "part").where("cell != to_cell").select("key", "to_cell").distinct().checkpoint()
+    asked = asks.groupBy("to_cell").agg((F.count("*") / group).cast("long").alias("most"))
+    left = asks.join(asked, "to_cell").withColumn("split", F.pmod(F.xxhash64("key"), F.col("most") + 1)).drop("most").join(sets, "key")
+    members = where.withColumnRenamed("cell", "to_cell").join(asked, "to_cell")
     right = members.withColumn("split", F.explode(F.sequence(F.lit(0).cast("long"), "most"))).drop("most").join(sets, "key")
     # New column identities: both sides come from the same tables.
     right = right.toDF(*right.columns)
 
     def across(asking, table):
-        own = dict(zip(table["key"].to_pylist(), table["data"].to_pylist(), strict=True))
+        own = {k: (c, d) for k, c, d in zip(table["key"].to_pylist(), table["class"].to_pylist(), table["data"].to_pylist(), strict=True)}
         if not own or not asking.num_rows:
             return _links([], [])
         keys, a, b = list(own), [], []
-        opened = Group([_set(own[k]) for k in keys], threshold)
-        for key, data in zip(asking["key"].to_pylist(), asking["data"].to_pylist(), strict=True):
-            # The members are of one class already, so one link is enough.
-            for j in opened.links(_set(data))[:1].tolist():
+        classes = np.array([own[k][0] for k in keys])
+        opened = Group([_set(own[k][1]) for k in keys], threshold)
+        for key, data in dict(zip(asking["key"].to_pylist(), asking["data"].to_pylist(), strict=True)).items():
+            found = opened.links(_set(data))
+            # Members of one class are joined already, so one link with each class is enough.
+            for j in found[np.unique(classes[found], return_index=True)[1]].tolist():
                 a.append(key)
                 b.append(keys[j])
         return _links(a, b)
 
-    by = ["to_cell", "to_class", "split"]
-    far = left.groupBy(*by).cogroup(right.groupBy(*by)).applyInArrow(across, _LINKS)
-    more = far.checkpoint()
-    if not more.isEmpty():
-        joined = components(near.unionByName(more))
+    far = left.groupBy("to_cell", "split").cogroup(right.groupBy("to_cell", "split")).applyInArrow(across, _LINKS).checkpoint()
+    if not far.isEmpty():
+        joined = components(near.unionByName(far))
 
     docs_of = read.select("id", "n", "key").join(joined.withColumnRenamed("node", "key"), "key", "left").withColumn("class", F.coalesce("root", "key"))
     smallest = docs_of.where("class is not null").groupBy("class").agg(F.min("id").alias("smallest"))
