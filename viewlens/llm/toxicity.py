@@ -24,7 +24,7 @@ from viewlens.llm.folds import held_out, sample
 from viewlens.llm.words import Words, by_size
 
 #: Labelled texts that the lexicon and the weights are learned from.
-SAMPLE = {1: 2000, 0: 6000}
+SAMPLE = {1: 1500, 0: 4500}
 #: Stem lengths in bytes; 0 is the whole word.
 STEMS = (0, 4, 5, 6, 7, 8)
 
@@ -146,7 +146,8 @@ class Model:
         return out
 
     def score(self, texts) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.features(texts) @ self.weights, -30, 30)))
+        found = [self.features(part) for part in by_size(texts)]
+        return 1 / (1 + np.exp(-np.clip(np.vstack([np.zeros((0, 3)), *found]) @ self.weights, -30, 30)))
 
 
 def _learn_lexicon(texts: pa.Array, toxic: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
@@ -154,11 +155,14 @@ def _learn_lexicon(texts: pa.Array, toxic: np.ndarray) -> dict[int, tuple[np.nda
 
     Of the candidates in n texts, those stay of which chance alone would give less than 0.1.
     """
-    read, share = Read(texts), toxic.mean()
-    offsets, lexicon = read.words.offsets, {}
-    for length in STEMS:
-        stems = read.stems(length)
-        own = [np.unique(stems[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+    share, lexicon = toxic.mean(), {}
+    every: dict[int, list[np.ndarray]] = {length: [] for length in STEMS}
+    for part in by_size(texts):
+        read = Read(part)
+        for length in STEMS:
+            stems, offsets = read.stems(length), read.words.offsets
+            every[length] += [np.unique(stems[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+    for length, own in every.items():
         keys, at = np.unique(np.concatenate(own), return_inverse=True)
         label = np.repeat(toxic, [len(x) for x in own])
         both = np.bincount(at, minlength=len(keys))
@@ -199,11 +203,11 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     step = grammar().step
     if not toxic.any() or toxic.all():
         return Model({}, np.array([-4.0, 2.0, 0.5]), step)
-    own = table["_text"]
+    own = table["_text"].combine_chunks()
     # The lexicon is learned on one half and weighed on the other, and then learned on both.
     half = np.arange(len(toxic)) % 2 == 0
     learned = Model(_learn_lexicon(own.filter(pa.array(half)), toxic[half]), np.zeros(3), step)
-    weights = _logistic(learned.features(own.filter(pa.array(~half))), toxic[~half])
+    weights = _logistic(np.vstack([learned.features(part) for part in by_size(own.filter(pa.array(~half)))]), toxic[~half])
     return Model(_learn_lexicon(own, toxic), weights, step)
 
 
@@ -212,7 +216,7 @@ def score_toxicity(docs: DataFrame, model: Model, text_col: str = "text") -> Dat
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([np.zeros(0), *(shared.value.score(own) for own in by_size(texts))]))
+        return pa.array(shared.value.score(texts))
 
     return docs.withColumn("toxicity", F.arrow_udf(score, "double")(F.col(text_col)))
 
