@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 
 import ahocorasick
 import numpy as np
@@ -94,8 +95,6 @@ class ByteBPE:
     def _word(self, longest: list[int], start: int, end: int) -> list[int]:
         """Ids of the bytes from start to end of the text that ``longest`` belongs to."""
         token, length, compatible = longest[start], self.length, self.compatible
-        if length[token] == end - start:
-            return [token]
         ids: list[int] = []
         dead, at = set(), start
         while at < end:
@@ -116,18 +115,28 @@ class ByteBPE:
 
     def _learn(self, pieces: list[str], kept: dict[str, bytes], before: str) -> None:
         """Keep the ids of each piece, read with ``before`` in front of it."""
-        words = [[w.encode().decode("latin-1") for w in PATTERN.findall(before + p)] for p in pieces]
-        text = BETWEEN.join(w for own in words for w in own) + BETWEEN
+        words = PATTERN.findall(before + before.join(pieces))
+        text = BETWEEN.join(words) + BETWEEN
+        if not text.isascii():
+            text = BETWEEN.join([w if w.isascii() else w.encode().decode("latin-1") for w in words]) + BETWEEN
         longest = [-1] * len(text)
         for end, (more, token) in self.automaton.iter(text):
             longest[end - more] = token
-        at = 0
-        for piece, own in zip(pieces, words, strict=True):
-            ids: list[int] = []
-            for word in own:
-                ids += self._word(longest, at, at + len(word))
-                at += len(word) + 1
-            kept[piece] = np.array(ids, "<u4").tobytes()
+        at, left, ids = 0, iter(pieces), array("I")
+        piece = next(left)
+        length, find, word = self.length, text.index, self._word
+        for number, own in enumerate(words):
+            # Each piece but the first starts at the space before it.
+            if number and before and own[0] == " " and not own.isspace():
+                kept[piece] = ids.tobytes()
+                piece, ids = next(left), array("I")
+            end = find(BETWEEN, at)
+            if length[longest[at]] == end - at:
+                ids.append(longest[at])
+            else:
+                ids.extend(word(longest, at, end))
+            at = end + 1
+        kept[piece] = ids.tobytes()
 
     def _ids(self, text: str) -> bytes:
         first, *rest = CUT.split(text)

@@ -24,7 +24,7 @@ from viewlens.llm.folds import held_out, sample
 from viewlens.llm.words import Words, by_size
 
 #: Labelled texts that the lexicon and the weights are learned from.
-SAMPLE = {1: 1500, 0: 4500}
+SAMPLE = {1: 1000, 0: 3000}
 #: Stem lengths in bytes; 0 is the whole word.
 STEMS = (0, 4, 5, 6, 7, 8)
 
@@ -157,7 +157,7 @@ def _learn_lexicon(texts: pa.Array, toxic: np.ndarray) -> dict[int, tuple[np.nda
     """
     share, lexicon = toxic.mean(), {}
     every: dict[int, list[np.ndarray]] = {length: [] for length in STEMS}
-    for part in by_size(texts):
+    for part in by_size(texts, 400_000):
         read = Read(part)
         for length in STEMS:
             stems, offsets = read.stems(length), read.words.offsets
@@ -207,7 +207,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     # The lexicon is learned on one half and weighed on the other, and then learned on both.
     half = np.arange(len(toxic)) % 2 == 0
     learned = Model(_learn_lexicon(own.filter(pa.array(half)), toxic[half]), np.zeros(3), step)
-    weights = _logistic(np.vstack([learned.features(part) for part in by_size(own.filter(pa.array(~half)))]), toxic[~half])
+    weights = _logistic(np.vstack([learned.features(part) for part in by_size(own.filter(pa.array(~half)), 400_000)]), toxic[~half])
     return Model(_learn_lexicon(own, toxic), weights, step)
 
 
