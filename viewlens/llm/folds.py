@@ -1,7 +1,8 @@
-"""Held-out rows and bounded samples for the learned corpus jobs."""
+"""Held-out rows, bounded samples and a small classifier for the learned corpus jobs."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,3 +24,16 @@ def sample(rows: DataFrame, id_col: str, class_col: str, per_class: int | dict)
         most = per_class.get(value, 0) if isinstance(per_class, dict) else per_class
         share = F.when(F.col(class_col) == F.lit(value), F.lit(most / count)).otherwise(share)
     return rows.where(draw < share)
+
+
+def logistic(rows: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """Weights by Newton's method with a small penalty."""
+    weights = np.zeros(rows.shape[1])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
+        gradient = rows.T @ (p - label) + 0.1 * weights
+        step = np.linalg.solve((rows * (p * (1 - p) + 1e-9)[:, None]).T @ rows + 0.1 * np.eye(len(weights)), gradient)
+        weights -= step
+        if np.abs(step).max() < 1e-6:
+            break
+    return weights

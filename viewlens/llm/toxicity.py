@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.llm.folds import held_out, sample
+from viewlens.llm.folds import held_out, logistic, sample
 from viewlens.llm.words import Words, by_size
 
 #: Labelled texts that the lexicon and the weights are learned from.
@@ -176,19 +176,6 @@ def _learn_lexicon(texts: pa.Array, toxic: np.ndarray) -> dict[int, tuple[np.nda
     return lexicon
 
 
-def _logistic(rows: np.ndarray, label: np.ndarray) -> np.ndarray:
-    """Weights by Newton's method with a small penalty."""
-    weights = np.zeros(rows.shape[1])
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-        gradient = rows.T @ (p - label) + 0.1 * weights
-        step = np.linalg.solve((rows * (p * (1 - p) + 1e-9)[:, None]).T @ rows + 0.1 * np.eye(len(weights)), gradient)
-        weights -= step
-        if np.abs(step).max() < 1e-6:
-            break
-    return weights
-
-
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", per_class: dict | None = None) -> Model:
     """A model from a bounded sample of ``labels`` (id and toxic); held-out ids and rows without a label don't count.
 
@@ -207,7 +194,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     # The lexicon is learned on one half and weighed on the other, and then learned on both.
     half = np.arange(len(toxic)) % 2 == 0
     learned = Model(_learn_lexicon(own.filter(pa.array(half)), toxic[half]), np.zeros(3), step)
-    weights = _logistic(np.vstack([learned.features(part) for part in by_size(own.filter(pa.array(~half)), 400_000)]), toxic[~half])
+    weights = logistic(np.vstack([learned.features(part) for part in by_size(own.filter(pa.array(~half)), 400_000)]), toxic[~half])
     return Model(_learn_lexicon(own, toxic), weights, step)
 
 
