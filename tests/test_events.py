@@ -105,7 +105,8 @@ def test_first_copy_decides_a_views_values(spark):
         ev(2, "u", T0, product="P9"),
     ]
     df = spark.createDataFrame(rows, SCHEMA)
-    assert {r[0]: r[1] for r in events.product_views(df).collect()} == {"P9": 1}
+    # A product's views are all events that name it, whichever copy does.
+    assert {r[0]: r[1] for r in events.product_views(df).collect()} == {"P9": 2}
     firsts = events.first_copies(df).select(*EVENT_COLUMNS).collect()
     assert sorted((r["event_id"], r["product_id"]) for r in firsts) == [(1, None), (2, "P9")]
 
@@ -221,3 +222,45 @@ def test_warehouse_load_appends_only_new_files(spark, tmp_folder):
     assert stored.select("line_id").distinct().count() == stored.count()
     assert rest
     spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def test_a_file_loaded_in_parts_is_complete(spark, tmp_folder):
+    from viewlens.sources.tables import lines_from_table
+
+    raw = spark.read.parquet(f"{data_folder('sf0.001')}/raw_log_lines.parquet")
+    name, path = "typed_log_parts_check", f"{tmp_folder}/typed"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    load = lambda part: warehouse.store_typed_log(spark, warehouse.typed_lines_with_file(lines_from_table(part)), name, path)
+    load(raw.where("line_no <= 3"))
+    whole = load(raw).count()
+    assert whole == warehouse.typed_lines_with_file(lines_from_table(raw)).count()
+    spark.sql(f"DROP TABLE {name}")  # another session: the files are there, the table is not
+    assert load(raw).count() == whole
+    spark.sql(f"DROP TABLE {name}")
+
+
+def test_time_differences_do_not_depend_on_the_session_zone(spark):
+    from viewlens.functions.time import micros_between
+
+    times = spark.sql("SELECT timestamp_ntz'2026-03-28 23:10:00' a, timestamp_ntz'2026-03-29 03:10:00.000001' b")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for other in ("UTC", "America/New_York", "Europe/Berlin"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            assert times.select(micros_between(times.a, times.b)).first()[0] == 4 * 3600 * 10**6 + 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_distinct_estimates_are_exact_for_small_groups(spark):
+    from viewlens.operators import approx
+
+    rows = spark.range(20_000).selectExpr("concat('P', id div 4) product_id", "concat('U', id * 7919) user_id", "if(id % 2 = 0, 'DESKTOP', ' mobile') device_type")
+    assert approx.approx_users_per_product(rows).where("users_est != 4").isEmpty()
+    pairs = rows.selectExpr("product_id user_id", "device_type")
+    assert approx.approx_devices_per_user(pairs).where("device_count_est != 2").isEmpty()
+
+
+def test_a_view_counts_for_a_product_that_only_a_later_copy_names(spark):
+    rows = spark.createDataFrame([(1, None), (1, "P1"), (1, "P1"), (2, "P1"), (3, None)], "event_id long, product_id string")
+    assert [tuple(r) for r in events.product_views(rows).collect()] == [("P1", 2)]

@@ -27,9 +27,10 @@ def test_imputation_predictions_and_held_out_quality(spark):
     assert got.subtract(wanted).count() == 0
     labels = {r[0] for r in views.where("device_type IS NOT NULL").select("device_type").distinct().collect()}
     assert {r[0] for r in predictions.select("device_type_pred").distinct().collect()} <= labels
-    acc = {r["model"]: r["accuracy"] for r in report.collect()}
-    model = [v for k, v in acc.items() if k != "baseline_user_mode"][0]
-    assert model >= acc["baseline_user_mode"]
+    rows = {r["model"]: r for r in report.collect()}
+    assert rows.keys() == {"day_part_backoff", "baseline_user_mode"}
+    served = [r for r in rows.values() if r["served"]]
+    assert len(served) == 1 and served[0]["accuracy"] >= rows["baseline_user_mode"]["accuracy"]
 
 
 def test_device_classes(spark):

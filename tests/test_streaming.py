@@ -107,7 +107,7 @@ def test_command_line_runs_a_job_and_resumes(spark, tmp_folder):
     assert run.main(["file-reports", "--landing", landing], spark=spark) == 2
 
 
-def test_bounded_dedup_options_agree_when_redeliveries_are_recent(spark, tmp_folder):
+def test_redeliveries_in_later_batches_count_once(spark, tmp_folder):
     import datetime as dt
 
     t0 = dt.datetime(2026, 3, 2, 10, 0, 0)
@@ -129,8 +129,8 @@ def test_bounded_dedup_options_agree_when_redeliveries_are_recent(spark, tmp_fol
     def start():
         stream = sev.event_stream(spark, f"{landing}/*")
         return [
-            sev.start_running(stream, "product_views", *views, dedup_window="2 hours"),
-            sev.start_event_dedup(stream, *dedup, horizon_seconds=7200),
+            sev.start_running(stream, "product_views", *views),
+            sev.start_event_dedup(stream, *dedup),
         ]
 
     _arrive_and_run(arrivals, start)

@@ -27,7 +27,8 @@ def week_start(ts: Column) -> Column:
 
 def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from ``start`` to ``end`` (negative when end is earlier)."""
-    return F.unix_micros(F.timestamp_micros(F.lit(0)) + (end - start))
+    # The interval itself is converted: adding it to an instant would pass through the session zone.
+    return ((end - start).cast("interval second").cast("decimal(20,6)") * 1_000_000).cast("bigint")
 
 
 def whole_seconds_between(start: Column, end: Column) -> Column:

@@ -2,7 +2,7 @@
 heavy hitters and sampled counts.
 
 All of them are single aggregations whose per-group state is a fixed-size
-sketch (HyperLogLog++ registers, a quantile summary), so a product or user
+sketch (HyperLogLog registers, a quantile summary), so a product or user
 holding a large share of all rows costs no more memory than any other.
 """
 
@@ -13,32 +13,26 @@ from pyspark.sql import functions as F
 
 from viewlens.operators.events import distinct_views
 
-# Relative standard deviations of the HyperLogLog++ distinct counts. Spark
-# keeps a dense register array per group (about 13 KB at 1%, 3.3 KB at 2%,
-# 0.4 KB at 5%), so the precision is chosen per report, not maximised:
-# * viewers per product: 2%, so a 5% error is 2.5 standard deviations (about
-#   99% of products within it) and 15% is 7.5;
-# * device types per user: 5%; a user has a handful of device strings, and at
-#   such small counts the sketch's linear-counting range is near exact even
-#   with 512 registers, while millions of users keep only 0.4 KB each.
-USERS_PER_PRODUCT_RSD = 0.02
-DEVICES_PER_USER_RSD = 0.05
+# log2 of the number of registers of the distinct-count sketches: about 2% error.
+# Small groups are kept as lists of hashed values, so their counts are exact and
+# they take a few bytes.
+SKETCH_SIZE = 12
 
 # Accuracy of the quantile summaries: rank error at most n / 1,000, ten times
 # inside a 1% rank bound, with a summary a tenth the size of 10,000's.
 QUANTILE_ACCURACY = 1_000
 
 
-def approx_devices_per_user(events: DataFrame, rsd: float = DEVICES_PER_USER_RSD) -> DataFrame:
+def approx_devices_per_user(events: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
     """Estimated distinct device strings per user (set of users is exact)."""
     rows = events.where(F.col("user_id").isNotNull() & F.col("device_type").isNotNull())
-    return rows.groupBy("user_id").agg(F.approx_count_distinct("device_type", rsd).alias("device_count_est"))
+    return rows.groupBy("user_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("device_type", size)).alias("device_count_est"))
 
 
-def approx_users_per_product(events: DataFrame, rsd: float = USERS_PER_PRODUCT_RSD) -> DataFrame:
+def approx_users_per_product(events: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
     """Estimated distinct viewers per product (set of products is exact)."""
     rows = events.where(F.col("product_id").isNotNull() & F.col("user_id").isNotNull())
-    return rows.groupBy("product_id").agg(F.approx_count_distinct("user_id", rsd).alias("users_est"))
+    return rows.groupBy("product_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", size)).alias("users_est"))
 
 
 def approx_duration_quantiles(events: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

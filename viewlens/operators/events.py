@@ -71,7 +71,7 @@ def arrivals(events: DataFrame) -> DataFrame:
 
 def product_views(events: DataFrame) -> DataFrame:
     """Distinct views per non-null product: ``(product_id, views)``."""
-    v = views_with(events, ["product_id"], required=["product_id"])
+    v = events.where(F.col("product_id").isNotNull()).select("event_id", "product_id").distinct()
     return v.groupBy("product_id").agg(F.count(F.lit(1)).alias("views"))
 
 

@@ -61,20 +61,21 @@ def user_features(events: DataFrame) -> DataFrame:
     )
 
 
-def user_segments(events: DataFrame, k: int = 5, seed: int = 7, max_iter: int = 50, tol: float = 1e-4) -> DataFrame:
+def user_segments(events: DataFrame, k: int = 5, seed: int = 7, tol: float = 1e-4) -> DataFrame:
     """Users grouped into ``k`` behaviour segments by k-means on standardised
-    features, iterating until the centres move less than ``tol`` (or
-    ``max_iter`` rounds). Each round is one distributed aggregation over the
+    features, iterating until the centres move less than ``tol``. Each round is one distributed aggregation over the
     per-user feature rows.
 
     Output: user_id, segment, views, total_duration and the features.
     """
-    feats = user_features(events)
+    checkpoint_dir(events.sparkSession)
+    # Every round and the result read the features, not the raw events.
+    feats = user_features(events).checkpoint()
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw_features"),
             StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
-            KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", predictionCol="segment"),
+            KMeans(k=k, seed=seed, maxIter=2**31 - 1, tol=tol, featuresCol="features", predictionCol="segment"),
         ]
     )
     model = pipeline.fit(feats)
@@ -153,10 +154,10 @@ def device_type_imputation(events: DataFrame, seed: int = 42, smoothing: float =
 
     Returns ``(predictions, report)``: predictions are (event_id,
     device_type_pred) for every view with a NULL device and a known user;
-    the report gives held-out accuracy of the chosen model and of the
+    the report gives held-out accuracy (and which is served) of the back-off model and of the
     baseline (each user's most frequent label, else the overall most
     frequent label), both fitted on the labelled views outside the held-out
-    tenth. The back-off model is kept only when it beats the baseline on a
+    tenth. The back-off model predicts only when it beats the baseline on a
     validation share of the training views.
     """
     checkpoint_dir(events.sparkSession)
@@ -179,11 +180,10 @@ def device_type_imputation(events: DataFrame, seed: int = 42, smoothing: float =
     use_model = (model_val.first()["a"] or 0.0) > (base_val.first()["a"] or 0.0)
     chosen = smoothing if use_model else None
 
-    model_test = _predict(test, _fit(rest, chosen)).agg(_accuracy().alias("accuracy"))
+    model_test = _predict(test, _fit(rest, smoothing)).agg(_accuracy().alias("accuracy"))
     base_test = _predict(test, _fit(rest, None)).agg(_accuracy().alias("accuracy"))
-    name = "day_part_backoff" if use_model else "user_mode"
-    report = model_test.select(F.lit(name).alias("model"), "accuracy").unionByName(
-        base_test.select(F.lit("baseline_user_mode").alias("model"), "accuracy")
+    report = model_test.select(F.lit("day_part_backoff").alias("model"), "accuracy", F.lit(use_model).alias("served")).unionByName(
+        base_test.select(F.lit("baseline_user_mode").alias("model"), "accuracy", F.lit(not use_model).alias("served"))
     )
 
     unlabelled = v.where(F.col("device_type").isNull() & F.col("user_id").isNotNull())

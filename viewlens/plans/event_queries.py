@@ -23,8 +23,8 @@ def _ev(spark: SparkSession, folder: str) -> DataFrame:
     return tables.view_events(spark, folder)
 
 
-PRODUCT_VIEWS_TYPED_SQL = f"""SELECT product_id, CAST(count(*) AS BIGINT) AS views
-FROM {_VIEWS} v WHERE product_id IS NOT NULL GROUP BY 1"""
+PRODUCT_VIEWS_TYPED_SQL = """SELECT product_id, CAST(count(DISTINCT event_id) AS BIGINT) AS views
+FROM view_events WHERE product_id IS NOT NULL GROUP BY 1"""
 
 
 def product_views_typed(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,14 +8,14 @@ their names; the test suite checks one against the other.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlens.operators import audit, events, log_reports, typed_log
 from viewlens.plans import event_queries as eq
-from viewlens.session import scratch_path
+from viewlens.session import checkpoint_dir
 from viewlens.sources import tables, warehouse
 from viewlens.functions.time import hour_start
 
@@ -288,11 +288,10 @@ SELECT line_id, file_id, user_id, ts, product_id, category, duration, device_typ
 
 def warehouse_log_load(spark: SparkSession, folder: str, table: str | None = None, path: str | None = None) -> DataFrame:
     """Parse the landed log lines and store them as a catalog table, read
-    back by name. Without a name, a new table ``typed_log_<id>`` is made;
-    without a path, its files go to a new folder under the shared checkpoint
-    folder."""
-    name = table or f"typed_log_{uuid.uuid4().hex[:10]}"
-    location = path or scratch_path(spark, name)
+    back by name. A data set has one table, so that loading it again adds only
+    new lines; without a path, its files go to the shared checkpoint folder."""
+    name = table or f"typed_log_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
+    location = path or f"{checkpoint_dir(spark)}/{name}"
     typed = warehouse.typed_lines_with_file(tables.log_lines(spark, folder))
     return warehouse.store_typed_log(spark, typed, name, location)
 

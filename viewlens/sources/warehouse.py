@@ -8,15 +8,12 @@ catalog they last for the session, while their files stay in place.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from viewlens.operators.typed_log import typed_log_rows
 from viewlens.sources.text import scan_log_lines
 
-# Largest number of stored file ids broadcast to the anti-join (8 bytes each).
-STORED_FILES_BROADCAST_LIMIT = 5_000_000
-
 TYPED_LOG_TABLE_COLUMNS = [
     "line_id",
     "file_id",
@@ -43,31 +40,39 @@ def register_landing_table(spark: SparkSession, name: str, path: str) -> DataFra
     return spark.table(name)
 
 
+def _stored(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds stored rows."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True
+
+
 def store_typed_log(spark: SparkSession, typed: DataFrame, table: str, path: str | None = None) -> DataFrame:
     """Store typed log rows (with their file_id) as the catalog table ``table``
     and read it back by name.
 
-    A file is stored once: rows of files already in the table are left out,
-    so storing the same lines again adds nothing. The check reads only the
-    table's file_id column and reduces it to distinct ids with a partial
-    aggregate before the anti-join, so its cost does not grow with the
-    number of stored lines per file. Each store is one write job, so a file's
-    rows land together or not at all.
+    A line is stored once: rows whose line_id is in the table are left out, so
+    storing the same lines again adds nothing, and a file may come in parts.
 
     ``path`` makes the table external (files at that location); otherwise it
-    is a managed table in the warehouse folder.
+    is a managed table in the warehouse folder. Files that an earlier session
+    stored at ``path`` are taken over.
     """
     rows = typed.select(*TYPED_LOG_TABLE_COLUMNS)
+    if not spark.catalog.tableExists(table) and path and _stored(spark, path):
+        spark.catalog.createTable(table, path=path, source="parquet")
     if not spark.catalog.tableExists(table):
         writer = rows.write.format("parquet").mode("errorifexists")
         if path:
             writer = writer.option("path", path)
         writer.saveAsTable(table)
     else:
-        stored_files = spark.table(table).select("file_id").distinct()
-        if stored_files.count() <= STORED_FILES_BROADCAST_LIMIT:
-            stored_files = F.broadcast(stored_files)
-        new_rows = rows.join(stored_files, "file_id", "left_anti").select(*TYPED_LOG_TABLE_COLUMNS)
+        stored = spark.table(table).select("line_id")
+        new_rows = rows.join(stored, "line_id", "left_anti").select(*TYPED_LOG_TABLE_COLUMNS)
         new_rows.write.insertInto(table)
     spark.catalog.refreshTable(table)
     return spark.table(table)

@@ -34,7 +34,10 @@ def read_batches(spark: SparkSession, table_path: str, schema: StructType, befor
     full = StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])
     try:
         df = spark.read.schema(full).parquet(table_path)
-    except AnalysisException:
+    except AnalysisException as err:
+        # Anything but an absent table must not pass for an empty history.
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
     if before is not None:
         df = df.where(F.col(BATCH_COLUMN) < before)

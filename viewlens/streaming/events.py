@@ -61,44 +61,24 @@ def event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
 # ----------------------------------------------------------- running counts
 
 
-def _views(stream: DataFrame, dedup_window: str | None) -> DataFrame:
-    """The stream with each event_id once.
-
-    Without ``dedup_window`` every event id stays in the state store, so a
-    redelivery is recognised however late it comes. With a window such as
-    ``"6 hours"``, ids are kept only that long past the latest
-    ``received_at`` seen (a watermark), which bounds the state; a copy
-    redelivered later than that would count again.
-    """
-    if dedup_window is None:
-        return stream.dropDuplicates(["event_id"])
-    # Watermarks need an instant; read the zone-less arrival time as UTC,
-    # through NTZ arithmetic only, so no session zone shifts it.
-    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
-    arrival = F.timestamp_micros(micros_between(epoch, F.col("received_at")))
-    marked = stream.withColumn("_arrival", arrival).withWatermark("_arrival", dedup_window)
-    return marked.dropDuplicatesWithinWatermark(["event_id"]).drop("_arrival")
-
-
-def running_product_views(stream: DataFrame, dedup_window: str | None = None) -> DataFrame:
-    """Views per product, each event once: ``(product_id, views)``."""
-    views = _views(stream, dedup_window).where(F.col("product_id").isNotNull())
+def running_product_views(stream: DataFrame) -> DataFrame:
+    """Distinct events per product: ``(product_id, views)``."""
+    views = stream.where(F.col("product_id").isNotNull()).dropDuplicates(["event_id", "product_id"])
     return views.groupBy("product_id").agg(F.count(F.lit(1)).alias("views"))
 
 
-def running_user_time(stream: DataFrame, dedup_window: str | None = None) -> DataFrame:
+def running_user_time(stream: DataFrame) -> DataFrame:
     """Total duration per user, each event once: ``(user_id, total_time)``."""
-    views = _views(stream, dedup_window).where(F.col("user_id").isNotNull() & F.col("duration").isNotNull())
+    views = stream.dropDuplicates(["event_id"]).where(F.col("user_id").isNotNull() & F.col("duration").isNotNull())
     return views.groupBy("user_id").agg(F.sum(F.col("duration").cast("bigint")).alias("total_time"))
 
 
-def running_user_devices(stream: DataFrame, dedup_window: str | None = None) -> DataFrame:
+def running_user_devices(stream: DataFrame) -> DataFrame:
     """Distinct device strings per user: ``(user_id, device_count)``.
 
     The stream is first reduced to distinct (user, device) pairs, whose
     state holds one entry per pair; each new pair adds one to its user.
-    Redeliveries cannot change a set, so no event de-duplication is needed
-    and ``dedup_window`` is not used.
+    Redeliveries cannot change a set, so no event de-duplication is needed.
     """
     pairs = stream.where(F.col("user_id").isNotNull() & F.col("device_type").isNotNull()).dropDuplicates(
         ["user_id", "device_type"]
@@ -119,12 +99,11 @@ def start_running(
     table_path: str,
     checkpoint: str,
     available_now: bool = True,
-    dedup_window: str | None = None,
 ) -> StreamingQuery:
     """Start the running count ``kind`` (a key of ``RUNNING``), writing each
     trigger's updated keys to the batch table at ``table_path``."""
     build, _, _ = RUNNING[kind]
-    agg = build(stream, dedup_window)
+    agg = build(stream)
     writer = (
         agg.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -153,25 +132,13 @@ def _running_schema(kind: str) -> StructType:
 # -------------------------------------------------- first received copies
 
 
-def _recent(history: DataFrame, fresh: DataFrame, horizon_seconds: int | None) -> DataFrame:
-    """History narrowed to copies received within ``horizon_seconds`` before
-    the batch's earliest arrival; Parquet statistics on ``received_at`` let
-    the scan skip older files. ``None`` keeps the whole history (exact for
-    redeliveries of any age)."""
-    if horizon_seconds is None:
-        return history
-    start = fresh.select(F.min("received_at")).scalar()
-    bound = start - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(horizon_seconds))
-    return history.where(F.col("received_at") >= bound)
-
-
-def write_first_copies(batch: DataFrame, batch_id: int, table_path: str, horizon_seconds: int | None = None) -> None:
+def write_first_copies(batch: DataFrame, batch_id: int, table_path: str) -> None:
     """One micro-batch of de-duplication: the batch's first copies of events
-    not written by an earlier batch (within ``horizon_seconds``, if given)."""
+    not written by an earlier batch."""
     spark = batch.sparkSession
     fresh = first_copies(batch).persist()
     try:
-        earlier = _recent(batches.read_batches(spark, table_path, EVENT_SCHEMA, before=batch_id), fresh, horizon_seconds)
+        earlier = batches.read_batches(spark, table_path, EVENT_SCHEMA, before=batch_id)
         new = batches.unseen(fresh, earlier, "event_id").select(*EVENT_SCHEMA.fieldNames())
         batches.write_batch(new, table_path, batch_id)
     finally:
@@ -183,15 +150,13 @@ def start_event_dedup(
     table_path: str,
     checkpoint: str,
     available_now: bool = True,
-    horizon_seconds: int | None = None,
 ) -> StreamingQuery:
     """Pass each event on once, as its first received copy, to the table at
     ``table_path``. Files land in ``received_at`` order, so a copy in a later
-    batch is never earlier than the one already written. ``horizon_seconds``
-    limits how far back a redelivery is looked for (default: all the way)."""
+    batch is never earlier than the one already written."""
     writer = (
         stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: write_first_copies(df, batch_id, table_path, horizon_seconds))
+        .foreachBatch(lambda df, batch_id: write_first_copies(df, batch_id, table_path))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
