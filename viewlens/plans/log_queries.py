@@ -256,9 +256,7 @@ def manifest_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------- both channels
 
 CHANNEL_PRODUCT_VIEWS_SQL = f"""WITH web AS ({PRODUCT_VIEWS_JOB_SQL}),
-app AS (SELECT product_id, CAST(count(*) AS BIGINT) AS views
-        FROM (SELECT DISTINCT ON (event_id) * FROM view_events ORDER BY event_id, received_at) v
-        WHERE product_id IS NOT NULL GROUP BY 1)
+app AS ({eq.PRODUCT_VIEWS_TYPED_SQL})
 SELECT coalesce(web.product_id, app.product_id) AS product_id,
        coalesce(web.views, 0) AS web_views, coalesce(app.views, 0) AS app_views
 FROM web FULL OUTER JOIN app ON web.product_id = app.product_id"""
