@@ -195,6 +195,6 @@ def test_hourly_windows_are_final_only_after_their_bound(spark, tmp_folder):
     final = {r["window_start"]: r["views"] for r in sev.read_hourly_views(spark, table).collect()}
     # Event 4 came 3 h 1 min after 10:00, past 11:00 + 2 h, so it is dropped.
     assert final == {h: 2, h + dt.timedelta(hours=1): 1}
-    settled = {r["window_start"]: r["views"] for r in sev.read_hourly_views(spark, table, final=False).collect()}
+    settled = {r["window_start"]: r["views"] for r in sev.read_hourly_views(spark, table, settled_only=True).collect()}
     # The latest arrival (13:30) is past 10:00's bound (13:00) but not 11:00's (14:00).
     assert settled == {h: 2}

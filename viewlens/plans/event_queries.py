@@ -151,9 +151,9 @@ FROM ({PRODUCT_VIEWS_TYPED_SQL}) p
 ORDER BY views DESC, product_id LIMIT 20"""
 
 
-def top_products(spark: SparkSession, folder: str) -> DataFrame:
+def top_products(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The 20 most viewed products."""
-    return events.top_products(_ev(spark, folder), k=20)
+    return events.top_products(_ev(spark, folder), k=k)
 
 
 TOP_PRODUCTS_PER_CATEGORY_SQL = f"""SELECT category, position, product_id, views FROM (
@@ -164,9 +164,9 @@ TOP_PRODUCTS_PER_CATEGORY_SQL = f"""SELECT category, position, product_id, views
 ) r WHERE position <= 3"""
 
 
-def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
+def top_products_per_category(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """The 3 most viewed products of each category."""
-    return events.top_products_per_category(_ev(spark, folder), k=3)
+    return events.top_products_per_category(_ev(spark, folder), k=k)
 
 
 TOP_USERS_BY_TIME_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY total_time DESC, user_id) AS INTEGER) AS position,
@@ -175,9 +175,9 @@ FROM ({USER_TIME_TYPED_SQL}) u
 ORDER BY total_time DESC, user_id LIMIT 20"""
 
 
-def top_users_by_time(spark: SparkSession, folder: str) -> DataFrame:
+def top_users_by_time(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The 20 users with the most viewing time."""
-    return events.top_users_by_time(_ev(spark, folder), k=20)
+    return events.top_users_by_time(_ev(spark, folder), k=k)
 
 
 REPORT_DISPLAY_CAP_SQL = """SELECT CAST(row_number() OVER (ORDER BY duration DESC NULLS LAST, event_id, received_at) AS INTEGER)
@@ -185,9 +185,9 @@ REPORT_DISPLAY_CAP_SQL = """SELECT CAST(row_number() OVER (ORDER BY duration DES
 FROM view_events ORDER BY duration DESC NULLS LAST, event_id, received_at LIMIT 5000"""
 
 
-def report_display_cap(spark: SparkSession, folder: str) -> DataFrame:
+def report_display_cap(spark: SparkSession, folder: str, n: int = 5000) -> DataFrame:
     """The first 5,000 stored rows, longest views first, as a dashboard shows them."""
-    return events.report_display_cap(_ev(spark, folder), n=5000)
+    return events.report_display_cap(_ev(spark, folder), n=n)
 
 
 LATE_ARRIVALS_SQL = f"""SELECT event_id, ts, received_at,
@@ -197,9 +197,9 @@ WHERE ts IS NOT NULL AND ts <= received_at
   AND floor((epoch_us(received_at) - epoch_us(ts)) / 1000000.0) >= 3600"""
 
 
-def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+def late_arrivals(spark: SparkSession, folder: str, threshold_seconds: int = 3600) -> DataFrame:
     """Views that reached the collector an hour or more after they happened."""
-    return events.late_arrivals(_ev(spark, folder), threshold_seconds=3600)
+    return events.late_arrivals(_ev(spark, folder), threshold_seconds=threshold_seconds)
 
 
 NEW_USERS_PER_DAY_SQL = """SELECT CAST(first_ts AS DATE) AS view_date, CAST(count(*) AS BIGINT) AS new_users
@@ -232,9 +232,9 @@ SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, CAST(count(*)
 FROM n GROUP BY user_id, session_no"""
 
 
-def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def user_sessions(spark: SparkSession, folder: str, gap_seconds: int = 1800) -> DataFrame:
     """Per-user sessions split at idle gaps over 30 minutes."""
-    return events.user_sessions(_ev(spark, folder), gap_seconds=1800)
+    return events.user_sessions(_ev(spark, folder), gap_seconds=gap_seconds)
 
 
 DURATION_HISTOGRAM_SQL = f"""SELECT CAST(CASE WHEN duration < 0 THEN -1 WHEN duration = 0 THEN 0
@@ -273,9 +273,9 @@ CRAWLER_USERS_SQL = f"""SELECT user_id, date_trunc('hour', ts) AS hour_start, CA
 FROM {_VIEWS} v WHERE user_id IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 60"""
 
 
-def crawler_users(spark: SparkSession, folder: str) -> DataFrame:
+def crawler_users(spark: SparkSession, folder: str, threshold: int = 60) -> DataFrame:
     """User-hours with 60 or more views."""
-    return events.crawler_users(_ev(spark, folder), threshold=60)
+    return events.crawler_users(_ev(spark, folder), threshold=threshold)
 
 
 EVENT_VALIDATION_SQL = """SELECT DISTINCT event_id, received_at, reason FROM (
@@ -352,9 +352,9 @@ def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_duration_quantiles(_ev(spark, folder))
 
 
-def heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
+def heavy_hitter_products(spark: SparkSession, folder: str, support: float = 0.01) -> DataFrame:
     """Products with at least 1% of all views."""
-    return approx.heavy_hitter_products(_ev(spark, folder), support=0.01)
+    return approx.heavy_hitter_products(_ev(spark, folder), support=support)
 
 
 def sampled_category_views(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,15 @@
 """Command line: run one query of a data set folder and store its result.
 
     spark-submit --py-files viewlens.zip viewlens/plans/run_query.py top_products /data/2026-04 /reports/top --format csv
+    python -m viewlens.plans.run_query top_products /data/2026-04 /reports/top --set k=50
+    python -m viewlens.plans.run_query sql /data/2026-04 /reports/tv --set device=tv \\
+        --text "SELECT user_id, count(*) AS n FROM {typed_log} WHERE device_type = :device GROUP BY user_id"
     python -m viewlens.plans.run_query --list
 
 A query is any public function of ``(spark, folder)`` in the log, event and
-report-step query modules. The output folder must not exist. Exit status:
+report-step query modules; ``--set`` gives its further parameters. ``sql`` runs the
+text given, where ``{typed_log}`` and each table of the data set in braces are
+tables and ``:name`` is a value from ``--set``. The output folder must not exist. Exit status:
 0 on success, 1 when the query fails, 2 on wrong arguments.
 """
 
@@ -18,8 +23,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlens.plans import event_queries, log_queries, operator_queries
+from viewlens.sources import tables
+from viewlens.sources.warehouse import run_sql
 
 FORMATS = ["parquet", "csv", "json"]
+SQL = "sql"
 
 
 def available() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -35,14 +43,37 @@ def available() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return found
 
 
+def _setting(text: str) -> tuple[str, int | float | str]:
+    """``name=value``, with a number where the value is one."""
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not name=value")
+    for kind in (int, float):
+        try:
+            return name, kind(value)
+        except ValueError:
+            continue
+    return name, value
+
+
+def sql_query(spark: SparkSession, folder: str, text: str, values: dict) -> DataFrame:
+    """Ad-hoc SQL over the data set's tables and its typed log. Only tables named in the text are read."""
+    frames = {name: tables.read_table(spark, folder, name) for name in tables.TABLES if f"{{{name}}}" in text}
+    if "{typed_log}" in text:
+        frames["typed_log"] = log_queries.typed_log_parse(spark, folder)
+    return run_sql(spark, text, values, **frames)
+
+
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     queries = available()
     parser = argparse.ArgumentParser(prog="viewlens.plans.run_query", description="Run a query of a data set.")
     parser.add_argument("--list", action="store_true", help="list the queries and stop")
-    parser.add_argument("query", nargs="?", choices=sorted(queries))
+    parser.add_argument("query", nargs="?", choices=[*sorted(queries), SQL])
     parser.add_argument("folder", nargs="?", help="data set folder (Parquet tables by name)")
     parser.add_argument("output", nargs="?", help="output folder (must not exist)")
     parser.add_argument("--format", choices=FORMATS, default="parquet")
+    parser.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query")
+    parser.add_argument("--text", help="the text of an sql query")
     try:
         args = parser.parse_args(argv)
     except SystemExit as exit_:
@@ -50,14 +81,20 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     if args.list:
         print("\n".join(sorted(queries)))
         return 0
-    if not (args.query and args.folder and args.output):
+    values = dict(args.set)
+    known = args.query == SQL or args.query is None or values.keys() <= set(list(inspect.signature(queries[args.query]).parameters)[2:])
+    if not (args.query and args.folder and args.output and known) or (args.query == SQL) != bool(args.text):
         parser.print_usage(sys.stderr)
         return 2
     own = spark is None
     if own:
         spark = SparkSession.builder.appName(f"viewlens-{args.query}").getOrCreate()
     try:
-        writer = queries[args.query](spark, args.folder).write.mode("errorifexists").format(args.format)
+        if args.query == SQL:
+            result = sql_query(spark, args.folder, args.text, values)
+        else:
+            result = queries[args.query](spark, args.folder, **values)
+        writer = result.write.mode("errorifexists").format(args.format)
         if args.format == "csv":
             writer = writer.option("header", "true")
         writer.save(args.output)

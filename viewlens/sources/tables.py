@@ -23,6 +23,7 @@ RAW_LOG_LINES = "raw_log_lines"
 LOG_FILES = "log_files"
 VIEW_EVENTS = "view_events"
 PRODUCTS = "products"
+TABLES = [RAW_LOG_LINES, LOG_FILES, VIEW_EVENTS, PRODUCTS]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

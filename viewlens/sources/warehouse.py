@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from viewlens.functions.fields import CONTROL_AND_SPACE, DURATION_PATTERN, TIMESTAMP_PATTERN
+from viewlens.operators.log_reports import VIEWS_HEADER_PREFIX
 from viewlens.operators.typed_log import typed_log_rows
-from viewlens.sources.text import scan_log_lines
 
 TYPED_LOG_TABLE_COLUMNS = [
     "line_id",
@@ -26,17 +28,52 @@ TYPED_LOG_TABLE_COLUMNS = [
 ]
 
 
-def register_landing_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Expose the landed log files under ``path``, in place, as a queryable
-    view named ``name`` with the log's columns.
+# The typed log's rules (see ``viewlens.operators.typed_log``) as SQL, since a
+# view that lists its folder anew for each query has to be stored as text.
+LANDING_VIEW_SQL = r"""
+CREATE OR REPLACE VIEW {name} AS
+SELECT file_path, line_id, user_id,
+       CASE WHEN ts RLIKE r'{timestamp}' THEN try_cast(ts AS TIMESTAMP_NTZ) END AS ts,
+       product_id, category,
+       CASE WHEN duration RLIKE r'{duration}' THEN try_cast(duration AS INT) END AS duration,
+       device_type
+FROM (
+  SELECT file_path, line_id,
+         btrim(get(fields, 0), '{blank}') AS user_id, btrim(get(fields, 1), '{blank}') AS ts,
+         btrim(get(fields, 2), '{blank}') AS product_id, btrim(get(fields, 3), '{blank}') AS category,
+         btrim(get(fields, 4), '{blank}') AS duration, btrim(get(fields, 5), '{blank}') AS device_type
+  FROM (
+    SELECT file_path, line_id,
+           CASE WHEN line RLIKE r'\A,+\z' THEN CAST(array() AS ARRAY<STRING>) ELSE split(rtrim(',', line), ',', -1) END AS fields
+    FROM (
+      SELECT _metadata.file_path AS file_path, monotonically_increasing_id() AS line_id,
+             CASE WHEN endswith(value, '\r') THEN left(value, length(value) - 1) ELSE value END AS line
+      FROM text.`{path}` WITH (recursiveFileLookup = 'true')
+    )
+    WHERE NOT startswith(line, '{header}')
+  )
+)
+"""
 
-    Nothing is copied: every query rescans the folder, so files landed since
-    the last query are included. Columns: file_path, line_id, and the typed
-    log columns user_id, ts, product_id, category, duration, device_type
-    (header lines left out, missing or invalid values NULL).
+
+def register_landing_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Expose the landed log files under ``path``, in place, as the catalog
+    view ``name`` with the log's columns.
+
+    Nothing is copied: every query of the view lists and reads the folder, so
+    files landed since the last query are included. With a shared metastore
+    other sessions can query it too. Columns: file_path, line_id (unique in one
+    query), and the typed log columns user_id, ts, product_id, category,
+    duration, device_type (header lines left out, missing or invalid values
+    NULL).
     """
-    rows = typed_log_rows(scan_log_lines(spark, path), keep=("file_path", "line_id"))
-    rows.createOrReplaceTempView(name)
+    blank = "".join(f"\\u{ord(c):04x}" for c in CONTROL_AND_SPACE)
+    spark.sql(
+        LANDING_VIEW_SQL.format(
+            name=name, path=path.replace("`", "``"), blank=blank, header=VIEWS_HEADER_PREFIX,
+            timestamp=TIMESTAMP_PATTERN, duration=DURATION_PATTERN,
+        )
+    )
     return spark.table(name)
 
 
@@ -55,8 +92,9 @@ def store_typed_log(spark: SparkSession, typed: DataFrame, table: str, path: str
     """Store typed log rows (with their file_id) as the catalog table ``table``
     and read it back by name.
 
-    A line is stored once: rows whose line_id is in the table are left out, so
-    storing the same lines again adds nothing, and a file may come in parts.
+    A line is stored once: rows whose file_id and line_id are in the table are
+    left out, so storing the same lines again adds nothing, and a file may come
+    in parts.
 
     ``path`` makes the table external (files at that location); otherwise it
     is a managed table in the warehouse folder. Files that an earlier session
@@ -71,8 +109,9 @@ def store_typed_log(spark: SparkSession, typed: DataFrame, table: str, path: str
             writer = writer.option("path", path)
         writer.saveAsTable(table)
     else:
-        stored = spark.table(table).select("line_id")
-        new_rows = rows.join(stored, "line_id", "left_anti").select(*TYPED_LOG_TABLE_COLUMNS)
+        stored = spark.table(table).select(F.col("file_id").alias("stored_file"), F.col("line_id").alias("stored_line"))
+        same = F.col("file_id").eqNullSafe(F.col("stored_file")) & F.col("line_id").eqNullSafe(F.col("stored_line"))
+        new_rows = rows.join(stored, same, "left_anti")
         new_rows.write.insertInto(table)
     spark.catalog.refreshTable(table)
     return spark.table(table)

@@ -53,20 +53,3 @@ def latest_per_key(df: DataFrame, keys: list[str], values: list[str]) -> DataFra
 
 # Largest number of batch keys sent to every task as a broadcast (8 bytes each).
 BROADCAST_KEYS_LIMIT = 5_000_000
-
-
-def unseen(fresh: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    """Rows of ``fresh`` (one batch, one row per key) whose key is not in
-    ``history`` (everything stored before).
-
-    ``fresh LEFT ANTI JOIN history`` would shuffle the whole history every
-    batch, since an anti join cannot broadcast its left side. Instead the
-    history is first reduced to the keys it shares with the batch, by a semi
-    join that broadcasts the batch's keys when their counted number is within
-    ``BROADCAST_KEYS_LIMIT`` (the history is then only scanned, not
-    shuffled); the batch is anti-joined with that small result.
-    """
-    keys = fresh.select(key)
-    right = F.broadcast(keys) if keys.count() <= BROADCAST_KEYS_LIMIT else keys
-    seen = history.select(key).join(right, key, "left_semi").distinct()
-    return fresh.join(seen, key, "left_anti")

@@ -12,9 +12,13 @@ again, later, with the same ``event_id``.
   Each trigger's updated rows go to a batch table (see ``batches``); the
   current value of a key is its latest update.
 * De-duplication to the first received copy, and views per hour with a
-  lateness bound, run per micro-batch with ``foreachBatch``: the batch is
-  reduced to first copies with ``min_by`` and checked against the events
-  already written, by event id.
+  lateness bound, keep each event's first copy in the state store too, and pass
+  on the events that the current micro-batch saw first. A batch costs its own
+  size, not that of the history.
+
+The state grows with the number of events. For long feeds set
+``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider, which
+keeps it on disk.
 """
 
 from __future__ import annotations
@@ -31,8 +35,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from viewlens.functions.time import hour_start, micros_between
-from viewlens.operators.events import first_copies
+from viewlens.functions.time import hour_start
 from viewlens.streaming import batches
 
 EVENT_SCHEMA = StructType(
@@ -132,17 +135,16 @@ def _running_schema(kind: str) -> StructType:
 # -------------------------------------------------- first received copies
 
 
-def write_first_copies(batch: DataFrame, batch_id: int, table_path: str) -> None:
-    """One micro-batch of de-duplication: the batch's first copies of events
-    not written by an earlier batch."""
-    spark = batch.sparkSession
-    fresh = first_copies(batch).persist()
-    try:
-        earlier = batches.read_batches(spark, table_path, EVENT_SCHEMA, before=batch_id)
-        new = batches.unseen(fresh, earlier, "event_id").select(*EVENT_SCHEMA.fieldNames())
-        batches.write_batch(new, table_path, batch_id)
-    finally:
-        fresh.unpersist()
+def newly_seen(stream: DataFrame, columns: list[str]) -> DataFrame:
+    """Events that no earlier micro-batch held: ``event_id`` and the given
+    columns of the copy received first.
+
+    In a stream ``current_timestamp`` is the time of the micro-batch, also when
+    the batch is replayed, so an event is new where its earliest one is the present one.
+    """
+    copy = F.min_by(F.struct(*columns), F.col("received_at")).alias("copy")
+    events = stream.withColumn("batch_time", F.current_timestamp()).groupBy("event_id").agg(copy, F.min("batch_time").alias("seen"))
+    return events.where(F.col("seen") == F.current_timestamp()).select("event_id", *[F.col(f"copy.{c}").alias(c) for c in columns])
 
 
 def start_event_dedup(
@@ -155,8 +157,9 @@ def start_event_dedup(
     ``table_path``. Files land in ``received_at`` order, so a copy in a later
     batch is never earlier than the one already written."""
     writer = (
-        stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: write_first_copies(df, batch_id, table_path))
+        newly_seen(stream, EVENT_SCHEMA.fieldNames()[1:]).writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda df, batch_id: batches.write_batch(df, table_path, batch_id))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -172,9 +175,9 @@ def read_event_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 COUNTED_SCHEMA = StructType(
     [
-        StructField("event_id", LongType()),
         StructField("window_start", TimestampNTZType()),
-        StructField("received_at", TimestampNTZType()),
+        StructField("views", LongType()),
+        StructField("latest", TimestampNTZType()),
     ]
 )
 
@@ -185,28 +188,12 @@ def on_time(ts: Column, received_at: Column, lateness_seconds: int) -> Column:
     return received_at < deadline
 
 
-def write_counted_views(batch: DataFrame, batch_id: int, table_path: str, lateness_seconds: int) -> None:
-    """One micro-batch of the hourly count: views whose first copy came in
-    time for their hour, not counted by an earlier batch.
-
-    Whether a copy is on time depends only on its own ``ts`` and
-    ``received_at``; a view's arrival is its first copy, so a view counts
-    exactly when its first copy is on time.
-    """
-    spark = batch.sparkSession
-    firsts = first_copies(batch.select("event_id", "ts", "received_at")).persist()
-    earlier = batches.read_batches(spark, table_path, COUNTED_SCHEMA, before=batch_id)
-    candidates = batches.unseen(firsts, earlier, "event_id")
-    # Every view is recorded once, by its first copy; only views whose first
-    # copy has a time and came in time get a window. Recording the others too
-    # means a later copy of them is never counted.
-    counts = F.coalesce(on_time(F.col("ts"), F.col("received_at"), lateness_seconds), F.lit(False))
-    window = F.when(counts, hour_start(F.col("ts")))
-    try:
-        out = candidates.select("event_id", window.alias("window_start"), "received_at")
-        batches.write_batch(out, table_path, batch_id)
-    finally:
-        firsts.unpersist()
+def write_window_counts(firsts: DataFrame, batch_id: int, table_path: str, lateness_seconds: int) -> None:
+    """What one micro-batch of first copies adds to each hour, with its latest
+    arrival. Views without a time or too late for their hour have no window."""
+    counts = on_time(F.col("ts"), F.col("received_at"), lateness_seconds)
+    windows = firsts.groupBy(F.when(counts, hour_start(F.col("ts"))).alias("window_start"))
+    batches.write_batch(windows.agg(F.count(F.lit(1)).alias("views"), F.max("received_at").alias("latest")), table_path, batch_id)
 
 
 def start_hourly_views(
@@ -215,22 +202,22 @@ def start_hourly_views(
     """Count views per event-time hour, dropping views that arrive more than
     ``lateness_seconds`` after their hour ends."""
     writer = (
-        stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: write_counted_views(df, batch_id, table_path, lateness_seconds))
+        newly_seen(stream, ["ts", "received_at"]).writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda df, batch_id: write_window_counts(df, batch_id, table_path, lateness_seconds))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def read_hourly_views(spark: SparkSession, table_path: str, lateness_seconds: int = 7200, final: bool = True) -> DataFrame:
-    """Views per hour window. With ``final`` False, only windows whose
+def read_hourly_views(spark: SparkSession, table_path: str, lateness_seconds: int = 7200, settled_only: bool = False) -> DataFrame:
+    """Views per hour window. With ``settled_only``, only windows whose
     lateness bound has passed (relative to the latest arrival seen) are
     returned: those counts can no longer change."""
-    counted = batches.read_batches(spark, table_path, COUNTED_SCHEMA).where(F.col("window_start").isNotNull())
-    out = counted.groupBy("window_start").agg(F.count(F.lit(1)).alias("views"))
-    if not final:
-        latest = batches.read_batches(spark, table_path, COUNTED_SCHEMA).select(F.max("received_at"))
+    counted = batches.read_batches(spark, table_path, COUNTED_SCHEMA)
+    out = counted.where(F.col("window_start").isNotNull()).groupBy("window_start").agg(F.sum("views").alias("views"))
+    if settled_only:
         bound = F.col("window_start") + F.make_dt_interval(F.lit(0), F.lit(1), F.lit(0), F.lit(lateness_seconds))
-        out = out.where(bound <= latest.scalar())
+        out = out.where(bound <= counted.select(F.max("latest")).scalar())
     return out

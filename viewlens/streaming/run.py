@@ -6,8 +6,9 @@
 Jobs:
 
 * ``file-reports``: keep the three log reports current as text log files land;
-* ``ingest``: append landed line files to the typed log;
-* ``quarantine``: split landed line files into quarantined and typed lines;
+* ``ingest``: append landed text log files to the typed log;
+* ``quarantine``: split landed text log files into quarantined and typed lines;
+  both take Parquet files of lines instead with ``--line-files``;
 * ``event-counts``: running views per product, time per user or devices per user;
 * ``event-dedup``: pass each app event on once, as its first received copy;
 * ``hourly``: views per event-time hour, dropping views later than the lateness.
@@ -43,8 +44,8 @@ def _parser() -> argparse.ArgumentParser:
         return job
 
     add("file-reports", "root")
-    add("ingest", "table")
-    add("quarantine", "quarantine", "typed")
+    for job in (add("ingest", "table"), add("quarantine", "quarantine", "typed")):
+        job.add_argument("--line-files", action="store_true", help="Parquet files of lines land, not text files")
     counts = add("event-counts", "table")
     counts.add_argument("--kind", choices=sorted(sev.RUNNING), required=True)
     add("event-dedup", "table")
@@ -58,6 +59,10 @@ def start(spark: SparkSession, args: argparse.Namespace) -> list:
     if args.job == "file-reports":
         files = sfi.landed_file_stream(spark, args.landing, args.max_files)
         return [sfi.start_text_file_reports(files, args.root, args.checkpoint, now)]
+    if args.job in ("ingest", "quarantine") and not args.line_files:
+        files = sfi.landed_file_stream(spark, args.landing, args.max_files)
+        typed, quarantine = (args.table, None) if args.job == "ingest" else (args.typed, args.quarantine)
+        return [sfi.start_text_typed_log(files, typed, args.checkpoint, quarantine, now)]
     if args.job == "ingest":
         lines = sfi.line_stream(spark, args.landing, args.max_files)
         return [sfi.start_typed_log_ingest(lines, args.table, args.checkpoint, now)]
@@ -80,14 +85,19 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     own = spark is None
     if own:
         spark = SparkSession.builder.appName(f"viewlens-{args.job}").getOrCreate()
+    running = []
     try:
-        for query in start(spark, args):
-            query.awaitTermination()
+        running = start(spark, args)
+        # A few seconds for each in turn, so that a failure of any shows at once.
+        while running:
+            running = [query for query in running if not query.awaitTermination(5)]
         return 0
     except Exception as err:  # a failed query or job maps to exit status 1
         print(f"{args.job} failed: {err}", file=sys.stderr)
         return 1
     finally:
+        for query in running:
+            query.stop()
         if own:
             spark.stop()
 
