@@ -7,6 +7,8 @@ Parquet and reads it again for the next stage.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +27,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each class of near duplicates, the document with the smallest id; of equal rows, one. Rows without an id stay."""
-    classes = near_duplicate_classes(docs.select("doc_id", "text"))
+    """Of each class of near duplicates, the document with the smallest id; of equal rows, one. Rows without an id stay.
+
+    Near duplicates share four fifths of their 5-word shingles, so copies with a few edited words go too.
+    """
+    classes = near_duplicate_classes(docs.select("doc_id", "text"), words=5, threshold=Fraction(4, 5))
     return docs.join(classes.where("component_id != doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns).dropDuplicates()
 
 

@@ -23,3 +23,16 @@ def test_rows_with_nulls(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, folder)
     assert sorted(r.doc_id or 0 for r in docs.collect()) == [0, 5, 6]
+
+
+def test_edited_copies_go(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    schema = spark.read.parquet(f"{folder}/documents.parquet").schema
+    # Made-up texts: 100 words, of which a copy has two changed (0.811 of the 5-word shingles, 0.885 of the 3-word ones).
+    words = [f"w{k}" for k in range(100)]
+    copy, other = list(words), list(words)
+    copy[30] = copy[70] = "changed"
+    other[20] = other[50] = other[80] = "changed"
+    rows = [(k, " ".join(text), "en", "s", 0) for k, text in enumerate([words, copy, other], 1)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, schema), folder)
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]

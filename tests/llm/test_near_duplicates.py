@@ -52,18 +52,33 @@ def test_equals_all_pairs(spark, shard_bytes, group):
     assert sorted((tuple(r) for r in got), key=str) == plain(docs)
 
 
-def test_linked_sets_share_a_part():
-    rng, parts = random.Random(2), Parts(Fraction(9, 10))
+@pytest.mark.parametrize(("words", "threshold"), [(3, Fraction(9, 10)), (5, Fraction(4, 5))])
+def test_linked_sets_share_a_part(words, threshold):
+    rng, parts = random.Random(2), Parts(threshold)
     for size in [*range(1, 60), 200, 900]:
         for _ in range(20):
-            words = [f"w{k}" for k in range(size + 2)]
-            other = words + [f"y{k}" for k in range(rng.randrange(size // 9 + 1))]
+            text = [f"w{k}" for k in range(size + words - 1)]
+            other = text + [f"y{k}" for k in range(rng.randrange(int(size / threshold) - size + 1))]
             other = other[rng.randrange(2) :]
-            a, b = shingle_sets(pa.array([" ".join(words), " ".join(other)]), 3)
+            a, b = shingle_sets(pa.array([" ".join(text), " ".join(other)]), words)
             both = len(set(a.tolist()) & set(b.tolist()))
-            if 10 * both >= 9 * (len(a) + len(b) - both):
+            if both >= threshold * (len(a) + len(b) - both):
                 assert set(parts.of(a).tolist()) & set(parts.of(b).tolist())
 
 
+def test_looser_limit_equals_all_pairs(spark):
+    rng, docs = random.Random(5), []
+    for _ in range(10):
+        words = [f"w{rng.randrange(400)}" for _ in range(rng.choice([12, 40, 100, 150]))]
+        for _ in range(12):
+            own = list(words)
+            for _ in range(rng.randrange(5)):
+                own[rng.randrange(len(own))] = f"x{rng.randrange(50)}"
+            docs.append((len(docs), " ".join(own)))
+    df = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
+    got = near_duplicate_classes(df, words=5, threshold=Fraction(4, 5), shard_bytes=3000, group=4).collect()
+    assert sorted((tuple(r) for r in got), key=str) == plain(docs, 5, 80)
+
+
 def test_empty_table(spark):
     assert near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string, n int")).count() == 0
