@@ -21,6 +21,21 @@ def test_matches(spark):
     assert contaminated(docs.limit(0), benchmark).count() == 0 and contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_changed_word_counts(spark):
+    longer = ITEM.replace("Paris", "New York").replace("Anna", "Mary Ann Smith")
+    words = " ".join(f"word{k}" for k in range(38)).split()
+    added = [*words[:19], "really", *words[19:]]
+    twice = [*words[:13], "really", *words[13:26], "quite", *words[26:]]
+    left_out = [*words[:19], *words[20:]]
+    # Two halves that give the same number two values.
+    mixed = ITEM.replace("300 km towards", "450 km towards").replace("Anna on", "Anna safely on")
+    rows = [(1, longer), (2, " ".join(added)), (3, " ".join(twice)), (4, " ".join(left_out)), (5, mixed), (None, " ".join(words[:21])), (None, "so " + " ".join(words[19:]))]
+    docs = spark.createDataFrame([(k, f"some text before {text} and after") for k, text in rows], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(10, ITEM), (11, " ".join(words))], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): (round(r.share, 2), r.changed) for r in contaminated(docs, benchmark).collect()}
+    assert got == {(1, 10): (0.95, True), (2, 11): (0.77, False), (3, 11): (0.55, False), (4, 11): (0.74, False)}
+
+
 def test_items_in_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     items = [(r.item_id, r.text) for r in spark.read.parquet(f"{folder}/benchmark.parquet").collect()]

@@ -2,10 +2,11 @@
 
 Texts are read as templates: numbers, names (capitalised words inside a
 sentence) and units after a number become typed placeholders; their values are
-kept as slots. Windows of template words are joined with those of the
-benchmark by hash. Windows of one document and item in the same position to each
-other form a match; it counts if it covers enough of the item and if each value
-of the item was replaced by the same value throughout.
+kept as slots. A name or number of several words is one placeholder. Windows of
+template words are joined with those of the benchmark by hash. Windows of one
+document and item in the same position to each other, or in nearly the same where
+words were added or left out, form a match; it counts if it covers enough of the
+item and if each value of the item was replaced by the same value throughout.
 """
 
 from __future__ import annotations
@@ -50,6 +51,7 @@ class Template:
             return
         after = data[np.minimum(end, len(data) - 1)]
         stop = _STOPS[data[end - 1]] | (after == 10)
+        full = end.copy()
         for _ in range(3):
             end -= (end > start + 1) & _MARKS[data[end - 1]]
         start = start + ((end > start + 1) & _MARKS[data[start]])
@@ -61,8 +63,13 @@ class Template:
         capital = ((first >= 65) & (first <= 90)) | ((first == 0xC3) & (second >= 0x80) & (second <= 0x9E))
         unit = np.r_[False, number[:-1]] & ~opens & np.isin(own, _units())
         name = capital & ~opens & ~number & ~unit
-        self.words = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], own)
-        self.values = np.where(number | unit | name, own, U(0))
+        words = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], own)
+        # Names and numbers go on over several words, but not over a mark.
+        more = np.r_[False, (words[1:] == words[:-1]) & (end == full)[:-1]] & (number | name) & ~opens
+        first = np.flatnonzero(~more)
+        whole = RangeHash(own).of(first, np.r_[first[1:], size])
+        self.words, self.offsets = words[first], np.searchsorted(first, self.offsets)
+        self.values = np.where((number | unit | name)[first], whole, U(0))
 
     def windows(self) -> tuple[np.ndarray, np.ndarray]:
         """Starts and hashes of the windows with enough literal words."""
@@ -86,10 +93,10 @@ def _units() -> np.ndarray:
     return _known[0]
 
 
-_ROWS = "id long, place long, hash long, slots array<long>"
+_ROWS = "id long, text_key long, place long, hash long, slots array<long>"
 
 
-def _rows(texts: pa.Array, ids: pa.Array, among: np.ndarray | None) -> pa.RecordBatch:
+def _rows(texts: pa.Array, ids: pa.Array, keys: pa.Array, among: np.ndarray | None) -> pa.RecordBatch:
     """Windows of some texts; with ``among``, those whose hash may be in it."""
     template = Template(texts)
     at, hashes = template.windows()
@@ -99,7 +106,7 @@ def _rows(texts: pa.Array, ids: pa.Array, among: np.ndarray | None) -> pa.Record
     doc = np.searchsorted(template.offsets, at, "right") - 1
     slots = template.values[at[:, None] + np.arange(WINDOW)].view(np.int64).ravel() if len(at) else np.zeros(0, np.int64)
     lists = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * WINDOW, pa.int32()), pa.array(slots))
-    return pa.RecordBatch.from_arrays([ids.take(pa.array(doc)), pa.array(at - template.offsets[doc]), pa.array(hashes.view(np.int64)), lists], names=["id", "place", "hash", "slots"])
+    return pa.RecordBatch.from_arrays([ids.take(pa.array(doc)), keys.take(pa.array(doc)), pa.array(at - template.offsets[doc]), pa.array(hashes.view(np.int64)), lists], names=["id", "text_key", "place", "hash", "slots"])
 
 
 def template_windows(rows: DataFrame, id_col: str, text_col: str, among: np.ndarray | None = None) -> DataFrame:
@@ -108,11 +115,11 @@ def template_windows(rows: DataFrame, id_col: str, text_col: str, among: np.ndar
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for texts in by_size(batch.column(1)):
-                yield _rows(texts, batch.column(0)[done : done + len(texts)], shared.value)
+            for texts in by_size(batch.column(2)):
+                yield _rows(texts, *(batch.column(k)[done : done + len(texts)] for k in (0, 1)), shared.value)
                 done += len(texts)
 
-    return rows.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(make, _ROWS)
+    return rows.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text")).mapInArrow(make, _ROWS)
 
 
 def _marked(windows: DataFrame) -> np.ndarray:
@@ -124,25 +131,38 @@ def _marked(windows: DataFrame) -> np.ndarray:
     return out
 
 
+#: Each value of the item has one value in the document.
+_CONSISTENT = "size({0}) = size(array_distinct(transform({0}, p -> p.item_slots)))"
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", share: float = SHARE) -> DataFrame:
     """(id, item_id, share, changed) for each document and benchmark item that it holds.
 
     ``share`` is the part of the item's windows found and ``changed`` says that numbers,
     names or units differ from the item's. Items of fewer than 8 words, or with hardly
     any but placeholders, have no windows and match nothing, as do null and empty texts.
-    Documents without an id are reported with a null id; such rows are taken as one document.
+    Each text is searched on its own; those without an id are reported with a null id.
     """
     checkpoint_dir(docs.sparkSession)
-    items = template_windows(benchmark, "item_id", "text").where("id is not null").distinct().checkpoint()
+    items = template_windows(benchmark, "item_id", "text").where("id is not null").drop("text_key").distinct().checkpoint()
     size = items.groupBy("id").agg(F.countDistinct("place").alias("size"))
     items = items.join(size, "id").select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "hash", F.col("slots").alias("item_slots"), "size")
     found = template_windows(docs, id_col, text_col, _marked(items)).join(items, "hash")
     pairs = F.array_distinct(F.flatten(F.collect_set(F.expr("filter(arrays_zip(item_slots, slots), p -> p.item_slots != 0)"))))
-    matches = found.groupBy("id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(
-        (F.countDistinct("item_place") / F.first("size")).alias("share"), pairs.alias("pairs")
+    parts = found.groupBy("id", "text_key", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(
+        F.first("size").alias("size"), F.collect_set("item_place").alias("places"), pairs.alias("pairs")
     )
-    consistent = F.expr("size(pairs) = size(array_distinct(transform(pairs, p -> p.item_slots)))")
-    matches = matches.where(consistent & (F.col("share") >= share)).withColumn("changed", F.expr("exists(pairs, p -> p.item_slots != p.slots)"))
+    parts = parts.where(_CONSISTENT.format("pairs"))
+    # Shifts that differ by up to half the item's windows have a stretch in common.
+    stretch = F.expr("floor(shift / greatest(size div 2, 1))")
+    near = parts.withColumn("stretch", F.explode(F.array(stretch, stretch - 1))).groupBy("id", "text_key", "item_id", "stretch")
+    near = near.agg(F.first("size").alias("size"), F.sort_array(F.collect_list(F.struct(F.size("places").alias("n"), "places", "pairs")), asc=False).alias("parts"))
+    # The largest part comes first; others join it if they add windows and agree on the values.
+    joined = F.expr(f"""aggregate(slice(parts, 2, size(parts)), struct(parts[0].places as places, parts[0].pairs as pairs), (a, b) ->
+        if(size(array_except(b.places, a.places)) > 0 and {_CONSISTENT.format("array_union(a.pairs, b.pairs)")},
+           struct(array_union(a.places, b.places) as places, array_union(a.pairs, b.pairs) as pairs), a))""")
+    matches = near.select("id", "item_id", "size", joined.alias("match")).select("id", "item_id", (F.size("match.places") / F.col("size")).alias("share"), F.expr("exists(match.pairs, p -> p.item_slots != p.slots)").alias("changed"))
+    matches = matches.where(F.col("share") >= share)
     best = matches.groupBy("id", "item_id").agg(F.max("share").alias("share"), F.min("changed").alias("changed"))
     return best.withColumnRenamed("id", id_col)
 
