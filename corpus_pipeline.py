@@ -42,8 +42,10 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    # A key that rows without an id have too.
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    found = contaminated(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), "_row").select("_row").distinct()
+    return rows.join(found, "_row", "left_anti").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -36,3 +36,12 @@ def test_edited_copies_go(spark):
     rows = [(k, " ".join(text), "en", "s", 0) for k, text in enumerate([words, copy, other], 1)]
     kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, schema), folder)
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
+def test_benchmark_items_without_an_id_go(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    schema = spark.read.parquet(f"{folder}/documents.parquet").schema
+    item = spark.read.parquet(f"{folder}/benchmark.parquet").where("text is not null").first().text
+    rows = [(None, item, "en", "s", 0), (None, "a clean text", "en", "s", 0), (None, None, None, None, None), (1, item, "en", "s", 0), (2, "a clean text", "en", "s", 0)]
+    kept = corpus_pipeline.drop_contaminated(spark, spark.createDataFrame(rows, schema), folder)
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, ""), (0, "a clean text"), (2, "a clean text")]
