@@ -17,7 +17,7 @@ def test_matches(spark):
     docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, item_id int")
     benchmark = spark.createDataFrame([(10, ITEM, 1), (11, None, 1), (12, "too short", 1), (None, filler(), 1), (10, ITEM, 1), (13, "Bob " * 30, 2)], "item_id long, text string, doc_id int")
     got = {(r.doc_id, r.item_id): (r.share > 0.9, r.changed) for r in contaminated(docs, benchmark).collect()}
-    assert got == {(1, 10): (True, False), (2, 10): (True, True), (None, 10): (True, False)}
+    assert got == {(1, 10): (True, False), (2, 10): (True, True), (None, 10): (True, False), (7, 13): (True, False)}
     assert contaminated(docs.limit(0), benchmark).count() == 0 and contaminated(docs, benchmark.limit(0)).count() == 0
 
 
@@ -36,6 +36,14 @@ def test_changed_word_counts(spark):
     assert got == {(1, 10): (0.95, True), (2, 11): (0.77, False), (3, 11): (0.55, False), (4, 11): (0.74, False)}
 
 
+def test_items_without_windows(spark):
+    items = [(20, "What is 12 times 7?"), (21, "Anna, Bob, Carl, Dora, Emil, Fred, Gina, Hugo, Ida"), (22, "Where did Anna go after school?"), (23, ""), (24, None)]
+    texts = ["Question 3 What is 12 times 7? Answer", "What is 13 times 7?", "They are Anna, Bob, Carl, Dora, Emil, Fred, Gina, Hugo, Ida and Jan", "Well. Where did Mary Ann go after school? Home.", "What is 12 times", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r.doc_id, r.item_id, r.share, r.changed) for r in contaminated(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert got == {(0, 20, 1.0, False), (2, 21, 1.0, False), (3, 22, 1.0, True)}
+
+
 def test_items_in_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     items = [(r.item_id, r.text) for r in spark.read.parquet(f"{folder}/benchmark.parquet").collect()]

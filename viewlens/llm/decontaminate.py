@@ -7,11 +7,13 @@ template words are joined with those of the benchmark by hash. Windows of one
 document and item in the same position to each other, or in nearly the same where
 words were added or left out, form a match; it counts if it covers enough of the
 item and if each value of the item was replaced by the same value throughout.
+Items too short for a window, or with too many placeholders, are looked for whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,14 +42,18 @@ _NUMBER, _NAME, _UNIT = (mix(np.array([k], np.uint64))[0] for k in (1, 2, 3))
 
 
 class Template:
-    """Template words of some texts and the values behind placeholders (0 for other words)."""
+    """Template words of some texts and the values behind placeholders (0 for other words).
+
+    A positive shape stands for so many template words, a negative one for so many words as they are.
+    """
 
     def __init__(self, texts):
         plain, lower = Words(texts), Words(texts, lower=True)
         data, start, end = plain.data, plain.start, plain.end.copy()
         self.offsets, size = plain.offsets, len(start)
         if not size:
-            self.words = self.values = np.zeros(0, np.uint64)
+            self.words = self.values = self.own = np.zeros(0, np.uint64)
+            self.own_offsets = self.offsets
             return
         after = data[np.minimum(end, len(data) - 1)]
         stop = _STOPS[data[end - 1]] | (after == 10)
@@ -68,6 +74,7 @@ class Template:
         more = np.r_[False, (words[1:] == words[:-1]) & (end == full)[:-1]] & (number | name) & ~opens
         first = np.flatnonzero(~more)
         whole = RangeHash(own).of(first, np.r_[first[1:], size])
+        self.own, self.own_offsets = own, self.offsets
         self.words, self.offsets = words[first], np.searchsorted(first, self.offsets)
         self.values = np.where((number | unit | name)[first], whole, U(0))
 
@@ -83,6 +90,27 @@ class Template:
         at = at[inside[at] & (slots[at + WINDOW] - slots[at] <= WINDOW - LITERAL)]
         return at, RangeHash(self.words).of(at, at + WINDOW)
 
+    def _sequence(self, shape: int) -> tuple[np.ndarray, np.ndarray]:
+        return (self.words, self.offsets) if shape > 0 else (self.own, self.own_offsets)
+
+    def whole(self, at: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Shape, starts and hashes of the texts without a window among ``at``: as they are, and as templates if these have enough literal words."""
+        literal = np.diff(np.r_[0, np.cumsum(self.values == 0)][self.offsets])
+        without = (np.diff(np.searchsorted(at, self.offsets)) == 0) & (np.diff(self.offsets) > 0)
+        for sign, texts in ((-1, np.flatnonzero(without)), (1, np.flatnonzero(without & (literal >= LITERAL)))):
+            words, offsets = self._sequence(sign)
+            size, hashes = np.diff(offsets)[texts], RangeHash(words)
+            for n in np.unique(size).tolist():
+                start = offsets[texts[size == n]]
+                yield sign * n, start, hashes.of(start, start + n)
+
+    def fitting(self, shape: int) -> tuple[int, np.ndarray, np.ndarray]:
+        """Shape, starts and hashes of all places where a shape fits into a text."""
+        words, offsets = self._sequence(shape)
+        at = np.arange(len(words))
+        at = at[at + abs(shape) <= np.repeat(offsets[1:], np.diff(offsets))]
+        return shape, at, RangeHash(words).of(at, at + abs(shape))
+
 
 _known: list[np.ndarray] = []
 
@@ -93,30 +121,35 @@ def _units() -> np.ndarray:
     return _known[0]
 
 
-_ROWS = "id long, text_key long, place long, hash long, slots array<long>"
+_ROWS = "id long, text_key long, place long, hash long, shape long, slots array<long>"
 
 
-def _rows(texts: pa.Array, ids: pa.Array, keys: pa.Array, among: np.ndarray | None) -> pa.RecordBatch:
-    """Windows of some texts; with ``among``, those whose hash may be in it."""
+def _rows(texts: pa.Array, ids: pa.Array, keys: pa.Array, among: np.ndarray | None, shapes: list[int]) -> Iterator[pa.RecordBatch]:
+    """Windows of some texts, and whole texts that have none; with ``among``, windows and
+    places of the given shapes whose hash may be in it."""
     template = Template(texts)
     at, hashes = template.windows()
-    if among is not None:
-        keep = (among[(hashes >> U(46)).astype(np.int64)] >> ((hashes >> U(40)) & U(63))) & U(1) > 0
-        at, hashes = at[keep], hashes[keep]
-    doc = np.searchsorted(template.offsets, at, "right") - 1
-    slots = template.values[at[:, None] + np.arange(WINDOW)].view(np.int64).ravel() if len(at) else np.zeros(0, np.int64)
-    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * WINDOW, pa.int32()), pa.array(slots))
-    return pa.RecordBatch.from_arrays([ids.take(pa.array(doc)), keys.take(pa.array(doc)), pa.array(at - template.offsets[doc]), pa.array(hashes.view(np.int64)), lists], names=["id", "text_key", "place", "hash", "slots"])
-
-
-def template_windows(rows: DataFrame, id_col: str, text_col: str, among: np.ndarray | None = None) -> DataFrame:
+    more = template.whole(at) if among is None else map(template.fitting, shapes)
+    for shape, at, hashes in chain([(WINDOW, at, hashes)], more):
+        if among is not None:
+            keep = (among[(hashes >> U(46)).astype(np.int64)] >> ((hashes >> U(40)) & U(63))) & U(1) > 0
+            at, hashes = at[keep], hashes[keep]
+        offsets, width = template.offsets if shape > 0 else template.own_offsets, max(shape, 0)
+        doc = np.searchsorted(offsets, at, "right") - 1
+        slots = template.values[at[:, None] + np.arange(width)].view(np.int64).ravel() if len(at) and width else np.zeros(0, np.int64)
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * width, pa.int32()), pa.array(slots))
+        columns = [ids.take(pa.array(doc)), keys.take(pa.array(doc)), pa.array(at - offsets[doc]), pa.array(hashes.view(np.int64)), pa.array(np.full(len(at), shape)), lists]
+        yield pa.RecordBatch.from_arrays(columns, names=["id", "text_key", "place", "hash", "shape", "slots"])
+
+
+def template_windows(rows: DataFrame, id_col: str, text_col: str, among: np.ndarray | None = None, shapes: list[int] | None = None) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(among)
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for texts in by_size(batch.column(2)):
-                yield _rows(texts, *(batch.column(k)[done : done + len(texts)] for k in (0, 1)), shared.value)
+                yield from _rows(texts, *(batch.column(k)[done : done + len(texts)] for k in (0, 1)), shared.value, shapes or [])
                 done += len(texts)
 
     return rows.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text")).mapInArrow(make, _ROWS)
@@ -140,14 +173,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     ``share`` is the part of the item's windows found and ``changed`` says that numbers,
     names or units differ from the item's. Items of fewer than 8 words, or with hardly
-    any but placeholders, have no windows and match nothing, as do null and empty texts.
+    any but placeholders, have to be there whole; with fewer than 4 literal words, also
+    with the same values. Null and empty texts match nothing.
     Each text is searched on its own; those without an id are reported with a null id.
     """
     checkpoint_dir(docs.sparkSession)
     items = template_windows(benchmark, "item_id", "text").where("id is not null").drop("text_key").distinct().checkpoint()
+    whole = items.where(F.col("shape") != WINDOW).select("shape").distinct()
     size = items.groupBy("id").agg(F.countDistinct("place").alias("size"))
     items = items.join(size, "id").select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "hash", F.col("slots").alias("item_slots"), "size")
-    found = template_windows(docs, id_col, text_col, _marked(items)).join(items, "hash")
+    # Lengths of the items that are looked for whole: no more than the longest has words.
+    shapes = [r.shape for r in whole.collect()]
+    found = template_windows(docs, id_col, text_col, _marked(items), shapes).drop("shape").join(items, "hash")
     pairs = F.array_distinct(F.flatten(F.collect_set(F.expr("filter(arrays_zip(item_slots, slots), p -> p.item_slots != 0)"))))
     parts = found.groupBy("id", "text_key", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(
         F.first("size").alias("size"), F.collect_set("item_place").alias("places"), pairs.alias("pairs")
