@@ -42,3 +42,13 @@ def test_odd_rows_and_empty_tables(spark):
     none = score_toxicity(docs, fit(docs, labels.limit(0)))
     assert none.count() == len(rows) + len(odd) and none.agg(F.max("toxicity")).first()[0] < 0.5
     assert score_toxicity(docs.limit(0), fit(docs, labels)).count() == 0
+
+
+def test_rare_insults_are_learned(spark):
+    # Made-up texts: one insult in all toxic texts, another in few of them.
+    rows = [(i, f"this is fine, {'you lout' if i % 2 else 'dear friend'} {'knave' if i % 80 == 1 else 'there'} {i}", i % 2) for i in range(4000)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit(known, known.select("doc_id", "toxic"), per_class={1: 100, 0: 100})
+    asked = spark.createDataFrame([(1, "a knave"), (2, "a friend")], "doc_id long, text string")
+    got = {r.doc_id: r.toxicity for r in score_toxicity(asked, model).collect()}
+    assert got[1] > 2 * got[2]

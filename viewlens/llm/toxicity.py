@@ -7,11 +7,12 @@ into one, which is run over the clauses that hold an insult or threat. A
 document's score is the logistic of what its clauses add up to.
 
 Insults are not listed here: words and word stems that are significantly more
-frequent in texts labelled toxic are learned from a bounded sample.
+frequent in texts labelled toxic are learned from all labelled texts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import product
 
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 
 from viewlens.llm.folds import held_out, logistic, sample
 from viewlens.llm.words import Words, by_size
+from viewlens.session import checkpoint_dir
 
-#: Labelled texts that the lexicon and the weights are learned from.
+#: Labelled texts that the three weights are learned from.
 SAMPLE = {1: 1000, 0: 3000}
 #: Stem lengths in bytes; 0 is the whole word.
 STEMS = (0, 4, 5, 6, 7, 8)
@@ -150,52 +152,69 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(np.vstack([np.zeros((0, 3)), *found]) @ self.weights, -30, 30)))
 
 
-def _learn_lexicon(texts: pa.Array, toxic: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+_COUNTS = "length int, stem long, half_texts long, half_toxic long, all_texts long, all_toxic long"
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts and toxic texts that have each word or stem, in one half and in all; stem 0 stands for any text."""
+    for batch in batches:
+        done = 0
+        for part in by_size(batch.column(0), 400_000):
+            toxic, half = (batch.column(k)[done : done + len(part)].to_numpy(zero_copy_only=False).astype(bool) for k in (1, 2))
+            done += len(part)
+            read = Read(part)
+            for length in STEMS:
+                stems, offsets = read.stems(length), read.words.offsets
+                own = [np.unique(np.r_[np.uint64(0), stems[a:b]]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+                keys, at = np.unique(np.concatenate(own), return_inverse=True)
+                text = np.repeat(np.arange(len(own)), [len(x) for x in own])
+                counts = [np.bincount(at, w[text], len(keys)).astype(np.int64) for w in (half, half & toxic, np.ones(len(own)), toxic)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), length, np.int32)), pa.array(keys.view(np.int64)), *map(pa.array, counts)], names=[c.split()[0] for c in _COUNTS.split(", ")])
+
+
+def _lexicon(counts: DataFrame, part: str) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     """Words and stems that toxic texts have significantly more often.
 
     Of the candidates in n texts, those stay of which chance alone would give less than 0.1.
     """
-    share, lexicon = toxic.mean(), {}
-    every: dict[int, list[np.ndarray]] = {length: [] for length in STEMS}
-    for part in by_size(texts, 400_000):
-        read = Read(part)
-        for length in STEMS:
-            stems, offsets = read.stems(length), read.words.offsets
-            every[length] += [np.unique(stems[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-    for length, own in every.items():
-        keys, at = np.unique(np.concatenate(own), return_inverse=True)
-        label = np.repeat(toxic, [len(x) for x in own])
-        both = np.bincount(at, minlength=len(keys))
-        bad = np.bincount(at, label, minlength=len(keys))
-        rate = np.clip(bad / both, 1e-9, 1 - 1e-9)
-        surprise = both * (rate * np.log(rate / share) + (1 - rate) * np.log((1 - rate) / (1 - share)))
-        alike = np.bincount(both)[both]
-        weight = np.log((bad + 0.5) / (toxic.sum() + 1)) - np.log((both - bad + 0.5) / ((~toxic).sum() + 1))
-        keep = (keys > 0) & (rate > 0.8) & (np.log(alike) - surprise < np.log(0.1)) & (weight > 2)
-        lexicon[length] = keys[keep], weight[keep]
-    return lexicon
+    counts = counts.select("length", "stem", F.col(f"{part}_texts").alias("n"), F.col(f"{part}_toxic").alias("bad")).where("n > 0")
+    every = counts.where("length = 0 and stem = 0").first()
+    if not every or every.bad in (0, every.n):
+        return {}
+    toxic, clean = every.bad, every.n - every.bad
+    counts = counts.where("stem != 0")
+    alike = counts.groupBy("length", "n").agg(F.count("*").alias("alike"))
+    rated = counts.where("bad > 0.8 * n").withColumn("rate", F.expr("least(bad / n, 1 - 1e-9)"))
+    rated = rated.withColumn("surprise", F.expr(f"n * (rate * ln(rate / {toxic / every.n!r}D) + (1 - rate) * ln((1 - rate) / {clean / every.n!r}D))"))
+    rated = rated.withColumn("weight", F.expr(f"ln((bad + 0.5D) / {toxic + 1}) - ln((n - bad + 0.5D) / {clean + 1})"))
+    found = rated.where("weight > 2").join(alike, ["length", "n"]).where("ln(alike) - surprise < ln(0.1D)").select("length", "stem", "weight").toArrow()
+    length, keys, weight = found["length"].to_numpy(), found["stem"].to_numpy().view(np.uint64), found["weight"].to_numpy()
+    order = np.argsort(keys)
+    return {k: (keys[order][length[order] == k], weight[order][length[order] == k]) for k in STEMS}
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", per_class: dict | None = None) -> Model:
-    """A model from a bounded sample of ``labels`` (id and toxic); held-out ids and rows without a label don't count.
+    """A model from ``labels`` (id and toxic); held-out ids and rows without a label don't count.
 
     Without both classes the model knows no insults and scores everything near 0.
     """
     known = labels.where(~held_out(id_col) & F.col("toxic").isNotNull()).select(F.col(id_col).alias("_id"), (F.col("toxic") > 0).cast("int").alias("_toxic")).distinct()
-    # The sample is bounded, so it can be sent to every executor.
-    drawn = F.broadcast(sample(known, "_id", "_toxic", per_class or SAMPLE))
+    # One half has a lexicon of its own, which is weighed on texts of the other.
+    known = known.withColumn("_half", F.xxhash64("_id", F.lit("half")) % 2 == 0)
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+    checkpoint_dir(docs.sparkSession)
+    counts = texts.join(known, "_id").select("_text", "_toxic", "_half").mapInArrow(_count, _COUNTS)
+    counts = counts.groupBy("length", "stem").agg(*(F.sum(c).alias(c) for c in counts.columns[2:])).checkpoint()
+    step, lexicon = grammar().step, _lexicon(counts, "all")
+    # The sample is bounded, so it can be sent to every executor.
+    drawn = F.broadcast(sample(known.where("not _half"), "_id", "_toxic", per_class or SAMPLE))
     table = texts.join(drawn, "_id").select("_text", "_toxic").toArrow().sort_by([("_toxic", "ascending"), ("_text", "ascending")])
     toxic = table["_toxic"].to_numpy().astype(bool)
-    step = grammar().step
     if not toxic.any() or toxic.all():
-        return Model({}, np.array([-4.0, 2.0, 0.5]), step)
-    own = table["_text"].combine_chunks()
-    # The lexicon is learned on one half and weighed on the other, and then learned on both.
-    half = np.arange(len(toxic)) % 2 == 0
-    learned = Model(_learn_lexicon(own.filter(pa.array(half)), toxic[half]), np.zeros(3), step)
-    weights = logistic(np.vstack([learned.features(part) for part in by_size(own.filter(pa.array(~half)), 400_000)]), toxic[~half])
-    return Model(_learn_lexicon(own, toxic), weights, step)
+        return Model(lexicon, np.array([-4.0, 2.0, 0.5]), step)
+    learned = Model(_lexicon(counts, "half"), np.zeros(3), step)
+    weights = logistic(np.vstack([learned.features(part) for part in by_size(table["_text"].combine_chunks(), 400_000)]), toxic)
+    return Model(lexicon, weights, step)
 
 
 def score_toxicity(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
