@@ -1,5 +1,6 @@
 """BPE ids and texts against the tokenizers library, which reads the same file."""
 
+import hashlib
 import os
 import random
 
@@ -7,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer as Library
 
-from viewlens.llm.bpe import TOKENIZER_FILE, ByteBPE, Tokenizer, encode_documents
+from viewlens.llm.bpe import TOKENIZER_FILE, ByteBPE, Tokenizer, encode_documents, token_round_trip
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 LIBRARY = Library.from_file(PATH)
@@ -47,3 +48,11 @@ def test_column_functions(spark):
     got = out.withColumn("back", Tokenizer(spark).decode(out.token_ids)).collect()
     assert [(r.doc_id, bytes(r.token_ids), r.back) for r in got] == [(i, *expected(t or "")) for i, t, _ in rows]
     assert encode_documents(df.limit(0)).count() == 0
+
+
+def test_digests(spark, tmp_folder):
+    rows = [(1, "the cat\n sat"), (2, None), (3, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_folder}/documents.parquet")
+    digest = lambda data: hashlib.sha256(data).hexdigest()
+    wanted = [(i, len(expected(t or "")[0]) // 4, digest(expected(t or "")[0]), digest((t or "").encode())) for i, t in rows]
+    assert sorted(map(tuple, token_round_trip(spark, tmp_folder).collect())) == wanted

@@ -192,7 +192,12 @@ class Tokenizer:
             of = _tokenizer(shared).decode
             return pa.array([of(i.as_py() or b"") for i in ids], pa.string())
 
+        def both(texts: pa.Array) -> pa.Array:
+            ids = encode(texts)
+            return pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "text"])
+
         self._encode, self._decode = F.arrow_udf(encode, "binary"), F.arrow_udf(decode, "string")
+        self._both = F.arrow_udf(both, "ids binary, text string")
 
     def encode(self, text: Column) -> Column:
         """Ids of the whole text; none for an empty or null one. A special token's string gives its id."""
@@ -202,6 +207,10 @@ class Tokenizer:
         """The text of the ids; empty for none or null. Bytes that are no UTF-8 become U+FFFD."""
         return self._decode(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of the ids and of the text decoded from them, with each text encoded once."""
+        return self._both(text)
+
 
 def encode_documents(docs: DataFrame, text_col: str = "text", path: str | None = None) -> DataFrame:
     """``docs`` with the column ``token_ids`` added, or replaced if there is one."""
@@ -211,10 +220,10 @@ def encode_documents(docs: DataFrame, text_col: str = "text", path: str | None =
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of each document, with digests of its ids and of the text decoded from them."""
     tokenizer = Tokenizer(spark)
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", tokenizer.round_trip(F.col("text")).alias("found"))
     return docs.select(
         "doc_id",
-        F.expr("octet_length(ids) div 4").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.expr("octet_length(found.ids) div 4").alias("n_tokens"),
+        F.sha2("found.ids", 256).alias("ids_sha256"),
+        F.sha2("found.text", 256).alias("decoded_sha256"),
     )
