@@ -31,7 +31,7 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: No piece goes over such a space from the left.
 CUT = re.compile(r" (?=\S)")
 #: Chunks of text, short strings and pairs of tokens that a worker keeps, of each; all go when there are more.
-KEPT = 1_000_000
+KEPT = 600_000
 #: Longest string, in bytes, whose ids are kept for other trees and windows.
 SHORT = 16
 #: Tokens that a leaf of the decoding tree looks up.
