@@ -6,6 +6,7 @@ import os
 
 from tests.conftest import data_folder
 from tests.test_log_reports import CLEAN_ROWS, DIRTY_LINES, HEADER6, write_file
+from viewlens.operators.log_reports import user_time_report
 from viewlens.operators.typed_log import typed_log_rows
 from viewlens.plans import run_query
 from viewlens.sources import warehouse
@@ -25,13 +26,30 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_folder):
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        got = scan_log_lines(spark, tmp_folder).collect()
+        got = scan_log_lines(spark, tmp_folder, numbered=True).collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert len(got) == 6000 and len({r["file_id"] for r in got}) == 2
     assert all(r["value"].split(",")[1] == str(r["line_id"]) and r["first_line"] == (r["line_id"] == 1) for r in got)
 
 
+def test_no_line_is_lost_when_files_are_cut_differently_midway(spark, tmp_folder):
+    """Executors that join or leave change how Spark cuts files, which a lower limit on splits stands for here."""
+    write_file(tmp_folder, "a.csv", ["u0,t,p,c,1000000", *[f"u{i % 7},t,p,c,1" for i in range(5000)]])
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+        lines = scan_log_lines(spark, tmp_folder, numbered=True)
+        total = user_time_report(scan_log_lines(spark, tmp_folder))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+        assert sorted(r["line_id"] for r in lines.collect()) == list(range(1, 5002))
+        assert total.agg({"total_time": "sum"}).first()[0] == 5000
+        # Lines are counted before any filter takes some away.
+        assert scan_log_lines(spark, tmp_folder).where("value like 'u1%' and first_line").count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
 def test_the_landing_view_sees_files_that_land_later(spark, tmp_folder):
     # Made-up lines for the test: control characters, bad values and commas alone.
     odd = ["\tu\x01 ,2026-03-01 10:00:00,P,c,+5 ,tv,,", ",,", "", "u,2026-02-30 10:00:00,P,c,2147483648", 'u,"x",P\\,c,1.5', "u\u00a0,,,,7"]
@@ -50,7 +68,7 @@ def test_text_files_are_stored_once(spark, tmp_folder):
     path = os.path.join(tmp_folder, "table")
     for name in ("a.csv", "b.csv"):
         write_file(landing, name, [HEADER6, *CLEAN_ROWS])
-        typed = warehouse.typed_lines_with_file(scan_log_lines(spark, landing))
+        typed = warehouse.typed_lines_with_file(scan_log_lines(spark, landing, numbered=True))
         for _ in range(2):
             stored = warehouse.store_typed_log(spark, typed, "stored_text_test", path)
     assert stored.count() == 2 * len(CLEAN_ROWS)
