@@ -22,10 +22,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewlens.plans import event_queries, log_queries, operator_queries
+from viewlens.plans import event_queries, log_queries, operator_queries, view_queries
+from viewlens.session import scratch_path
 from viewlens.sources import tables
 from viewlens.sources.warehouse import run_sql
 
+# Views per day and catalog category in the web log, from the day :first_day on.
+DAILY_CATEGORY_VIEWS = """
+SELECT CAST(l.ts AS DATE) AS view_date, p.category, count(*) AS views, CAST(coalesce(sum(l.duration), 0) AS BIGINT) AS total_duration
+FROM {typed_log} l LEFT JOIN {products} p ON l.product_id = p.product_id
+WHERE l.ts IS NOT NULL AND CAST(l.ts AS DATE) >= CAST(:first_day AS DATE)
+GROUP BY 1, 2"""
+
+DAILY_CATEGORY_VIEWS_SQL = f"""{log_queries.TYPED_LOG_CTE}
+SELECT CAST(ts AS DATE) AS view_date, p.category, CAST(count(*) AS BIGINT) AS views, CAST(coalesce(sum(duration), 0) AS BIGINT) AS total_duration
+FROM typed t LEFT JOIN products p ON t.product_id = p.product_id WHERE ts IS NOT NULL GROUP BY 1, 2"""
+
 FORMATS = ["parquet", "csv", "json"]
 SQL = "sql"
 
@@ -33,7 +45,7 @@ SQL = "sql"
 def available() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Query name -> function, for every public ``(spark, folder)`` function."""
     found = {}
-    for module in (log_queries, event_queries, operator_queries):
+    for module in (log_queries, event_queries, operator_queries, view_queries):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
@@ -107,5 +119,13 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             spark.stop()
 
 
+def sql_command(spark: SparkSession, folder: str, text: str = DAILY_CATEGORY_VIEWS, first_day: str = "0001-01-01") -> DataFrame:
+    """A SQL statement run as the command line runs it, and its stored result."""
+    output = scratch_path(spark, "sql-command")
+    if status := main([SQL, folder, output, "--text", text, "--set", f"first_day={first_day}"], spark=spark):
+        raise RuntimeError(f"the statement ended with status {status}")
+    return spark.read.parquet(output)
+
+
 if __name__ == "__main__":
     sys.exit(main())

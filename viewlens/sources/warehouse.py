@@ -109,7 +109,10 @@ def store_typed_log(spark: SparkSession, typed: DataFrame, table: str, path: str
             writer = writer.option("path", path)
         writer.saveAsTable(table)
     else:
-        stored = spark.table(table).select(F.col("file_id").alias("stored_file"), F.col("line_id").alias("stored_line"))
+        # Only files that the new rows come from can hold them already.
+        span = rows.agg(F.min("file_id").alias("first"), F.max("file_id").alias("last")).first()
+        same_files = F.col("file_id").isNull() | F.col("file_id").between(span["first"], span["last"])
+        stored = spark.table(table).where(same_files).select(F.col("file_id").alias("stored_file"), F.col("line_id").alias("stored_line"))
         same = F.col("file_id").eqNullSafe(F.col("stored_file")) & F.col("line_id").eqNullSafe(F.col("stored_line"))
         new_rows = rows.join(stored, same, "left_anti")
         new_rows.write.insertInto(table)
