@@ -178,6 +178,10 @@ def test_hourly_windows_are_final_only_after_their_bound(spark, tmp_folder):
     batches = [
         [(1, "u", h + dt.timedelta(minutes=5), "P", "c", 1, "tv", h + dt.timedelta(minutes=6)),
          (2, "u", h + dt.timedelta(minutes=50), "P", "c", 1, "tv", h + dt.timedelta(minutes=51))],
+        # The first copy of event 5 has no time; event 1 comes again.
+        [(5, "u", None, "P", "c", 1, "tv", h + dt.timedelta(minutes=52)),
+         (5, "u", h + dt.timedelta(minutes=30), "P", "c", 1, "tv", h + dt.timedelta(minutes=53)),
+         (1, "u", h + dt.timedelta(minutes=5), "P", "c", 1, "tv", h + dt.timedelta(minutes=54))],
         [(3, "u", h + dt.timedelta(hours=1, minutes=1), "P", "c", 1, "tv", h + dt.timedelta(hours=3, minutes=30)),
          (4, "u", h + dt.timedelta(minutes=10), "P", "c", 1, "tv", h + dt.timedelta(hours=3, minutes=1))],
     ]
@@ -194,7 +198,10 @@ def test_hourly_windows_are_final_only_after_their_bound(spark, tmp_folder):
     _arrive_and_run(arrivals, start)
     final = {r["window_start"]: r["views"] for r in sev.read_hourly_views(spark, table).collect()}
     # Event 4 came 3 h 1 min after 10:00, past 11:00 + 2 h, so it is dropped.
-    assert final == {h: 2, h + dt.timedelta(hours=1): 1}
+    assert final == {h: 3, h + dt.timedelta(hours=1): 1}
     settled = {r["window_start"]: r["views"] for r in sev.read_hourly_views(spark, table, settled_only=True).collect()}
     # The latest arrival (13:30) is past 10:00's bound (13:00) but not 11:00's (14:00).
-    assert settled == {h: 2}
+    assert settled == {h: 3}
+    for _ in range(2):
+        sev.end_hourly_views(spark, table)
+        assert sorted(map(tuple, sev.read_hourly_views(spark, table, settled_only=True).collect())) == sorted(final.items())

@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewlens.operators import approx, catalog, events, models
+from viewlens.operators import approx, catalog, events, forecast, models
 from viewlens.session import scratch_path
 from viewlens.sources import tables, warehouse
 
@@ -389,9 +389,9 @@ def device_type_imputation_report(spark: SparkSession, folder: str) -> DataFrame
 
 # Views per event-time hour, counted when the first copy arrived within two
 # hours after the end of its hour.
-HOURLY_VIEWS_WATERMARK_SQL = f"""SELECT date_trunc('hour', ts) AS window_start, CAST(count(*) AS BIGINT) AS views
-FROM {_VIEWS} v
-WHERE ts IS NOT NULL AND received_at < date_trunc('hour', ts) + INTERVAL 3 HOUR
+HOURLY_VIEWS_WATERMARK_SQL = """SELECT date_trunc('hour', ts) AS window_start, CAST(count(*) AS BIGINT) AS views
+FROM (SELECT DISTINCT ON (event_id) * FROM view_events WHERE ts IS NOT NULL ORDER BY event_id, received_at) v
+WHERE received_at < date_trunc('hour', ts) + INTERVAL 3 HOUR
 GROUP BY 1"""
 
 
@@ -422,3 +422,13 @@ FROM {_VIEWS} v WHERE category IS NOT NULL GROUP BY 1"""
 def category_views_normalised(spark: SparkSession, folder: str) -> DataFrame:
     """Views, viewers and time per trimmed, lower-cased category."""
     return events.category_views_normalised(_ev(spark, folder))
+
+
+def hourly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast app views per hour for the last known week and the week to come."""
+    return forecast.hourly_forecast(_ev(spark, folder))[0]
+
+
+def hourly_demand_forecast_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Error of the forecast for the last known week, next to repeating the week before."""
+    return forecast.hourly_forecast(_ev(spark, folder))[1]

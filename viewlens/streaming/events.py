@@ -188,21 +188,45 @@ def on_time(ts: Column, received_at: Column, lateness_seconds: int) -> Column:
     return received_at < deadline
 
 
-def write_window_counts(firsts: DataFrame, batch_id: int, table_path: str, lateness_seconds: int) -> None:
-    """What one micro-batch of first copies adds to each hour, with its latest
-    arrival. Views without a time or too late for their hour have no window."""
-    counts = on_time(F.col("ts"), F.col("received_at"), lateness_seconds)
-    windows = firsts.groupBy(F.when(counts, hour_start(F.col("ts"))).alias("window_start"))
-    batches.write_batch(windows.agg(F.count(F.lit(1)).alias("views"), F.max("received_at").alias("latest")), table_path, batch_id)
+def _bound(lateness_seconds: int) -> Column:
+    return F.col("window_start") + F.make_dt_interval(F.lit(0), F.lit(1), F.lit(0), F.lit(lateness_seconds))
+
+
+def _open_windows(counted: DataFrame, after, until, lateness_seconds: int) -> DataFrame:
+    """Windows whose bound lies after one arrival and not after another, with all their views."""
+    bound = _bound(lateness_seconds)
+    rows = counted.where(F.lit(True) if after is None else bound > F.lit(after)).where(F.lit(True) if until is None else bound <= F.lit(until))
+    return rows.groupBy("window_start").agg(F.sum("views").alias("views"))
+
+
+def write_window_counts(new: DataFrame, batch_id: int, table_path: str, lateness_seconds: int) -> None:
+    """Store what one micro-batch of new views adds to each hour, and emit the windows whose bound has passed with it.
+
+    A window's bound passes in one batch only, so it is emitted once. A batch that is
+    replayed writes the same again.
+    """
+    spark, root = new.sparkSession, table_path.rstrip("/")
+    counts = new.groupBy(hour_start(F.col("ts")).alias("window_start")).agg(F.count(F.lit(1)).alias("views"), F.max("received_at").alias("latest"))
+    batches.write_batch(counts, f"{root}/counted", batch_id)
+    counted = batches.read_batches(spark, f"{root}/counted", COUNTED_SCHEMA, before=batch_id + 1)
+    latest = F.max("latest")
+    before, now = counted.agg(F.max(F.when(F.col(batches.BATCH_COLUMN) < batch_id, F.col("latest"))), latest).first()
+    if now is not None:
+        batches.write_batch(_open_windows(counted, before, now, lateness_seconds), f"{root}/emitted", batch_id)
 
 
 def start_hourly_views(
     stream: DataFrame, table_path: str, checkpoint: str, lateness_seconds: int = 7200, available_now: bool = True
 ) -> StreamingQuery:
     """Count views per event-time hour, dropping views that arrive more than
-    ``lateness_seconds`` after their hour ends."""
+    ``lateness_seconds`` after their hour ends.
+
+    A view is in time if any of its copies is, since the first one arrived before the others. Copies too
+    late, or without a time, are dropped before the state store sees them.
+    """
+    in_time = stream.where(F.col("ts").isNotNull() & on_time(F.col("ts"), F.col("received_at"), lateness_seconds))
     writer = (
-        newly_seen(stream, ["ts", "received_at"]).writeStream.outputMode("update")
+        in_time.select("event_id", "ts", "received_at").dropDuplicates(["event_id"]).writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, batch_id: write_window_counts(df, batch_id, table_path, lateness_seconds))
     )
@@ -211,13 +235,23 @@ def start_hourly_views(
     return writer.start()
 
 
+def _still_open(spark: SparkSession, table_path: str, lateness_seconds: int) -> DataFrame:
+    counted = batches.read_batches(spark, f"{table_path.rstrip('/')}/counted", COUNTED_SCHEMA)
+    return _open_windows(counted, counted.agg(F.max("latest")).first()[0], None, lateness_seconds)
+
+
+def end_hourly_views(spark: SparkSession, table_path: str, lateness_seconds: int = 7200) -> None:
+    """Emit the windows that are still open, once the feed has ended for good."""
+    # Numbered before all batches, so that ending twice writes the same folder.
+    batches.write_batch(_still_open(spark, table_path, lateness_seconds), f"{table_path.rstrip('/')}/emitted", -1)
+
+
 def read_hourly_views(spark: SparkSession, table_path: str, lateness_seconds: int = 7200, settled_only: bool = False) -> DataFrame:
-    """Views per hour window. With ``settled_only``, only windows whose
-    lateness bound has passed (relative to the latest arrival seen) are
-    returned: those counts can no longer change."""
-    counted = batches.read_batches(spark, table_path, COUNTED_SCHEMA)
-    out = counted.where(F.col("window_start").isNotNull()).groupBy("window_start").agg(F.sum("views").alias("views"))
+    """Views per hour window. With ``settled_only``, only the windows that were
+    emitted: those counts can no longer change."""
+    schema = StructType(COUNTED_SCHEMA.fields[:2])
+    emitted = batches.read_batches(spark, f"{table_path.rstrip('/')}/emitted", schema).drop(batches.BATCH_COLUMN)
     if settled_only:
-        bound = F.col("window_start") + F.make_dt_interval(F.lit(0), F.lit(1), F.lit(0), F.lit(lateness_seconds))
-        out = out.where(bound <= counted.select(F.max("latest")).scalar())
-    return out
+        return emitted
+    still_open = _still_open(spark, table_path, lateness_seconds)
+    return emitted.unionByName(still_open.join(emitted, "window_start", "left_anti"))
