@@ -45,3 +45,16 @@ def test_benchmark_items_without_an_id_go(spark):
     rows = [(None, item, "en", "s", 0), (None, "a clean text", "en", "s", 0), (None, None, None, None, None), (1, item, "en", "s", 0), (2, "a clean text", "en", "s", 0)]
     kept = corpus_pipeline.drop_contaminated(spark, spark.createDataFrame(rows, schema), folder)
     assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, ""), (0, "a clean text"), (2, "a clean text")]
+
+
+def test_texts_under_one_id_are_kept_apart(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    schema = spark.read.parquet(f"{folder}/documents.parquet").schema
+    # Made-up texts: row 7 is there with a copy of row 1 and with a text of its own.
+    copy, own = (" ".join(f"{letter}{k}" for k in range(60)) for letter in "ab")
+    rows = [(1, copy, "en", "s", 0), (7, copy, "en", "s", 0), (7, own, "en", "s", 0), (None, copy, "en", "s", 0), (None, "x", None, None, 1), (8, "long " * 100_000, "en", "s", 0)]
+    df = spark.createDataFrame(rows, schema)
+    kept = corpus_pipeline.drop_near_duplicates(spark, df, folder)
+    assert sorted((r.doc_id or 0, r.text[:2]) for r in kept.collect()) == [(0, "x"), (1, "a0"), (7, "b0"), (8, "lo")]
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, df.limit(0), folder).count() == 0

@@ -21,6 +21,14 @@ def test_matches(spark):
     assert contaminated(docs.limit(0), benchmark).count() == 0 and contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_names_that_open_sentences(spark):
+    item = "Anna buys 12 apples at the market on a sunny day. Anna then gives 5 of them to her oldest brother. How many are left? Anna eats one more on the way home before dinner."
+    texts = [item.replace("Anna", "Mia"), item.replace("Anna", "Mia").replace("12", "20"), item.replace("Anna then", "Mia then"), item.replace("Anna", "Mary Ann"), "Bob walks to the old market. Eve sleeps there at home. Why do they go? Tim reads one more book about the sea."]
+    docs = spark.createDataFrame([(k, f"Some text. {text} More.") for k, text in enumerate(texts)], "doc_id long, text string")
+    got = {(r.doc_id, r.changed) for r in contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()}
+    assert {(0, True), (1, True), (3, True)} <= got and 4 not in {d for d, _ in got}
+
+
 def test_changed_word_counts(spark):
     longer = ITEM.replace("Paris", "New York").replace("Anna", "Mary Ann Smith")
     words = " ".join(f"word{k}" for k in range(38)).split()

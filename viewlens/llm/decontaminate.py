@@ -1,8 +1,9 @@
 """Documents that hold benchmark items, also re-parameterised ones.
 
-Texts are read as templates: numbers, names (capitalised words inside a
-sentence) and units after a number become typed placeholders; their values are
-kept as slots. A name or number of several words is one placeholder. Windows of
+Texts are read as templates: numbers, names (capitalised words) and units after a
+number become typed placeholders; their values are kept as slots. A name or number of
+several words is one placeholder. Any word may open a sentence with a capital, so
+that place has a type of its own, which still counts as a word of the text. Windows of
 template words are joined with those of the benchmark by hash. Windows of one
 document and item in the same position to each other, or in nearly the same where
 words were added or left out, form a match; it counts if it covers enough of the
@@ -38,7 +39,7 @@ _DIGIT = np.zeros(256, bool)
 _DIGIT[48:58] = True
 _SIGN = np.zeros(256, bool)
 _SIGN[[*b"+-$#"]] = True
-_NUMBER, _NAME, _UNIT = (mix(np.array([k], np.uint64))[0] for k in (1, 2, 3))
+_NUMBER, _NAME, _UNIT, _OPENER = (mix(np.array([k], np.uint64))[0] for k in (1, 2, 3, 4))
 
 
 class Template:
@@ -53,6 +54,7 @@ class Template:
         self.offsets, size = plain.offsets, len(start)
         if not size:
             self.words = self.values = self.own = np.zeros(0, np.uint64)
+            self.literal = np.zeros(0, bool)
             self.own_offsets = self.offsets
             return
         after = data[np.minimum(end, len(data) - 1)]
@@ -68,15 +70,17 @@ class Template:
         opens[self.offsets[:-1][np.diff(self.offsets) > 0]] = True
         capital = ((first >= 65) & (first <= 90)) | ((first == 0xC3) & (second >= 0x80) & (second <= 0x9E))
         unit = np.r_[False, number[:-1]] & ~opens & np.isin(own, _units())
-        name = capital & ~opens & ~number & ~unit
-        words = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], own)
+        name = capital & ~number & ~unit
+        words = np.select([number, unit, name & opens, name], [_NUMBER, _UNIT, _OPENER, _NAME], own)
         # Names and numbers go on over several words, but not over a mark.
-        more = np.r_[False, (words[1:] == words[:-1]) & (end == full)[:-1]] & (number | name) & ~opens
+        more = np.r_[False, (number[1:] & number[:-1] | name[1:] & name[:-1]) & (end == full)[:-1]] & ~opens
         first = np.flatnonzero(~more)
         whole = RangeHash(own).of(first, np.r_[first[1:], size])
         self.own, self.own_offsets = own, self.offsets
         self.words, self.offsets = words[first], np.searchsorted(first, self.offsets)
         self.values = np.where((number | unit | name)[first], whole, U(0))
+        # Words that say enough to tell texts apart.
+        self.literal = (self.values == 0) | (name & opens)[first]
 
     def windows(self) -> tuple[np.ndarray, np.ndarray]:
         """Starts and hashes of the windows with enough literal words."""
@@ -86,8 +90,8 @@ class Template:
         inside = np.ones(len(self.words) + 1, bool)
         for edge in self.offsets[1:-1]:
             inside[max(0, edge - WINDOW + 1) : edge] = False
-        slots = np.r_[0, np.cumsum(self.values > 0)]
-        at = at[inside[at] & (slots[at + WINDOW] - slots[at] <= WINDOW - LITERAL)]
+        literal = np.r_[0, np.cumsum(self.literal)]
+        at = at[inside[at] & (literal[at + WINDOW] - literal[at] >= LITERAL)]
         return at, RangeHash(self.words).of(at, at + WINDOW)
 
     def _sequence(self, shape: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,7 +99,7 @@ class Template:
 
     def whole(self, at: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Shape, starts and hashes of the texts without a window among ``at``: as they are, and as templates if these have enough literal words."""
-        literal = np.diff(np.r_[0, np.cumsum(self.values == 0)][self.offsets])
+        literal = np.diff(np.r_[0, np.cumsum(self.literal)][self.offsets])
         without = (np.diff(np.searchsorted(at, self.offsets)) == 0) & (np.diff(self.offsets) > 0)
         for sign, texts in ((-1, np.flatnonzero(without)), (1, np.flatnonzero(without & (literal >= LITERAL)))):
             words, offsets = self._sequence(sign)

@@ -28,6 +28,8 @@ from __future__ import annotations
 
 import hashlib
 from fractions import Fraction
+from functools import cache
+from math import exp, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -55,23 +57,33 @@ class Parts:
             self.first.append(max(self.first[-1] + 1, int((self.first[-1] - 1) / self.threshold) + 1))
         return int(np.searchsorted(self.first, size, "right")) - 1
 
-    def _number(self, which: int) -> int:
-        """One more than the shingles in which a set of this class and a partner not smaller can differ, and a spare one."""
+    @cache
+    def _number(self, which: int) -> tuple[int, int]:
+        """Number of parts, and how many of these are spare.
+
+        There is one more than the shingles in which a set of this class and a partner not smaller
+        can differ, besides the spare ones: no more parts than these stay empty by chance in nearly all sets.
+        """
         most = self.first[which + 1] - 1
-        return int((most + int(most / self.threshold)) * (1 - self.threshold) / (1 + self.threshold)) + 2
+        number = int((most + int(most / self.threshold)) * (1 - self.threshold) / (1 + self.threshold)) + 1
+        for spare in range(1, number + 1):
+            empty = (number + spare) * exp(-self.first[which] / (number + spare))
+            if spare >= empty + 2 * sqrt(empty):
+                return number + spare, spare
+        return number + 1, 1
 
     def of(self, shingles: np.ndarray) -> np.ndarray:
-        """Hashes of the parts. An empty part says nothing and is left out, unless more than the spare one are empty."""
+        """Hashes of the parts. Empty parts say nothing and are left out, unless there are more of them than spare ones."""
         if not len(shingles):
             return shingles
         own, found, mixed = self._class(len(shingles)), [], mix(shingles ^ U(0x5851F42D4C957F2D))
         for which in (own, own - 1) if own else (own,):
-            number = self._number(which)
+            number, spare = self._number(which)
             part = (((mixed >> U(32)) * U(number)) >> U(32)).astype(np.int64)
             total, count = np.zeros(number, np.uint64), np.bincount(part, minlength=number)
             np.add.at(total, part, mix(mixed))
             hashes = mix(total + mix(np.arange(number, dtype=np.uint64) + U(which << 32)))
-            found.append(hashes if (count == 0).sum() > 1 else hashes[count > 0])
+            found.append(hashes if (count == 0).sum() > spare else hashes[count > 0])
         return np.concatenate(found)
 
 
