@@ -27,12 +27,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each class of near duplicates, the document with the smallest id; of equal rows, one. Rows without an id stay.
+    """Of each class of near duplicates, the row with the smallest id; of equal rows, one. Rows without an id come last.
 
     Near duplicates share four fifths of their 5-word shingles, so copies with a few edited words go too.
     """
-    classes = near_duplicate_classes(docs.select("doc_id", "text"), words=5, threshold=Fraction(4, 5))
-    return docs.join(classes.where("component_id != doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns).dropDuplicates()
+    # A key of its own for each row, since different texts may have one id.
+    rows = docs.dropDuplicates().withColumn("_row", F.xxhash64(*docs.columns))
+    classes = near_duplicate_classes(rows.select("_row", "text"), "_row", words=5, threshold=Fraction(4, 5)).select("_row", F.col("component_id").alias("_class"))
+    ids = rows.select("_row", F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row").alias("_order"))
+    first = classes.join(ids, "_row").groupBy("_class").agg(F.min("_order")["_row"].alias("_row"))
+    return rows.join(first.select("_row"), "_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,9 +55,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
     tokenizer = Tokenizer(spark)
-    ids = docs.withColumn("token_ids", tokenizer.encode(F.col("text")))
-    same = tokenizer.decode(F.col("token_ids")) == F.coalesce("text", F.lit(""))
-    return ids.select("doc_id", "lang", "source", "token_ids", F.expr("octet_length(token_ids) div 4").alias("n_tokens"), same.alias("round_trip"))
+    found = docs.withColumn("found", tokenizer.round_trip(F.col("text")))
+    same = F.col("found.text") == F.coalesce("text", F.lit(""))
+    return found.select("doc_id", "lang", "source", F.col("found.ids").alias("token_ids"), F.expr("octet_length(found.ids) div 4").alias("n_tokens"), same.alias("round_trip"))
 
 
 STAGES = [
