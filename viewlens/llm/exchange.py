@@ -17,6 +17,25 @@ from viewlens.llm.words import U, pack, unpack
 #: Text in a shard; what a task holds at once follows from it.
 SHARD_BYTES = 2_000_000
 
+#: Bits of a table of keys, as a power of two: 8 MB, whatever the number of keys.
+TABLE = 26
+
+
+def key_table(keys: DataFrame) -> np.ndarray:
+    """A bit for each possible start of the 64-bit hashes ``key``, set for those there are."""
+    start = F.shiftrightunsigned("key", 64 - TABLE)
+    bits = keys.select(F.shiftright(start, 6).alias("place"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - TABLE}) & 63 as int))").alias("bit"))
+    found = bits.groupBy("place").agg(F.bit_or("bit").alias("bits")).toArrow()
+    out = np.zeros(1 << TABLE - 6, np.uint64)
+    out[found["place"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return out
+
+
+def may_have(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key may be in the table; false only for keys that are not."""
+    start = keys >> U(64 - TABLE)
+    return (table[(start >> U(6)).astype(np.int64)] >> (start & U(63))) & U(1) > 0
+
 
 def shards_for(docs: DataFrame, text_col: str, shard_bytes: int) -> tuple[int, int]:
     """Numbers of shards and of buckets for all the text."""

@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewlens.llm.exchange import key_table, may_have
 from viewlens.llm.words import U, by_size, mix
 from viewlens.session import checkpoint_dir
 
@@ -29,8 +30,6 @@ SYMBOLS = 8
 SHORTEST, RAREST = 5, 3
 #: Runs of more bytes than this are counted one by one.
 LONG = 64
-#: Bits of the table of reduced words, as a power of two: 8 MB, whatever the vocabulary.
-TABLE = 26
 
 _bytes = np.arange(256)
 _LOWER = np.where((_bytes >= 65) & (_bytes <= 90), _bytes + 32, _bytes).astype(np.uint8)
@@ -185,30 +184,19 @@ def _reduced(words: DataFrame) -> DataFrame:
     return words.select("word").mapInArrow(make, "word string, key long")
 
 
-def _table(keys: DataFrame) -> np.ndarray:
-    """A bit for each possible start of a key, set for those there are."""
-    start = F.shiftrightunsigned("key", 64 - TABLE)
-    bits = keys.select(F.shiftright(start, 6).alias("place"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - TABLE}) & 63 as int))").alias("bit"))
-    found = bits.groupBy("place").agg(F.bit_or("bit").alias("bits")).toArrow()
-    out = np.zeros(1 << TABLE - 6, np.uint64)
-    out[found["place"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return out
-
-
 def near_words(words: DataFrame) -> DataFrame:
     """(word, near) for all distinct words that one inserted, deleted or replaced letter tells apart, from both sides."""
     spark = words.sparkSession
     checkpoint_dir(spark)
     keys = _reduced(words).checkpoint()
-    shared = spark.sparkContext.broadcast(_table(keys))
+    shared = spark.sparkContext.broadcast(key_table(keys))
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
         for batch in batches:
             for part in by_size(batch.column(0), 200_000):
                 for own, key in Reduced(part).neighbours():
-                    start = key >> U(64 - TABLE)
-                    known = (table[(start >> U(6)).astype(np.int64)] >> (start & U(63))) & U(1) > 0
+                    known = may_have(table, key)
                     yield pa.RecordBatch.from_arrays([part.take(pa.array(own[known])), pa.array(key[known].view(np.int64))], ["word", "key"])
 
     asked = words.select("word").mapInArrow(make, "word string, key long")

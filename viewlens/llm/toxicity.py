@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewlens.llm.exchange import key_table, may_have
 from viewlens.llm.folds import held_out, logistic, sample
 from viewlens.llm.words import Words, by_size
 from viewlens.session import checkpoint_dir
@@ -29,6 +30,8 @@ from viewlens.session import checkpoint_dir
 SAMPLE = {1: 1000, 0: 3000}
 #: Stem lengths in bytes; 0 is the whole word.
 STEMS = (0, 4, 5, 6, 7, 8)
+#: Keys over which stems with one number of texts are spread.
+SALTS = 16
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
 #: Function words of English, German, French and Spanish.
@@ -183,11 +186,12 @@ def _lexicon(counts: DataFrame, part: str) -> dict[int, tuple[np.ndarray, np.nda
         return {}
     toxic, clean = every.bad, every.n - every.bad
     counts = counts.where("stem != 0")
-    alike = counts.groupBy("length", "n").agg(F.count("*").alias("alike"))
+    # Most stems are in few texts, so each number of texts is spread over several keys.
+    alike = counts.groupBy("length", "n").agg(F.count("*").alias("alike")).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     rated = counts.where("bad > 0.8 * n").withColumn("rate", F.expr("least(bad / n, 1 - 1e-9)"))
     rated = rated.withColumn("surprise", F.expr(f"n * (rate * ln(rate / {toxic / every.n!r}D) + (1 - rate) * ln((1 - rate) / {clean / every.n!r}D))"))
     rated = rated.withColumn("weight", F.expr(f"ln((bad + 0.5D) / {toxic + 1}) - ln((n - bad + 0.5D) / {clean + 1})"))
-    found = rated.where("weight > 2").join(alike, ["length", "n"]).where("ln(alike) - surprise < ln(0.1D)").select("length", "stem", "weight").toArrow()
+    found = rated.where("weight > 2").withColumn("salt", F.pmod("stem", F.lit(SALTS)).cast("int")).join(alike, ["length", "n", "salt"]).where("ln(alike) - surprise < ln(0.1D)").select("length", "stem", "weight").toArrow()
     length, keys, weight = found["length"].to_numpy(), found["stem"].to_numpy().view(np.uint64), found["weight"].to_numpy()
     order = np.argsort(keys)
     return {k: (keys[order][length[order] == k], weight[order][length[order] == k]) for k in STEMS}
@@ -203,7 +207,15 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     known = known.withColumn("_half", F.xxhash64("_id", F.lit("half")) % 2 == 0)
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     checkpoint_dir(docs.sparkSession)
-    counts = texts.join(known, "_id").select("_text", "_toxic", "_half").mapInArrow(_count, _COUNTS)
+    # Only texts with a label are sent to meet it, at any size of the tables.
+    key = F.xxhash64(F.col("_id").cast("string"))
+    shared = docs.sparkSession.sparkContext.broadcast(key_table(known.select(key.alias("key"))))
+
+    def labelled(keys: pa.Array) -> pa.Array:
+        return pa.array(may_have(shared.value, keys.to_numpy(zero_copy_only=False).view(np.uint64)))
+
+    texts = texts.where(F.arrow_udf(labelled, "boolean")(key))
+    counts = texts.join(known.hint("merge"), "_id").select("_text", "_toxic", "_half").mapInArrow(_count, _COUNTS)
     counts = counts.groupBy("length", "stem").agg(*(F.sum(c).alias(c) for c in counts.columns[2:])).checkpoint()
     step, lexicon = grammar().step, _lexicon(counts, "all")
     # The sample is bounded, so it can be sent to every executor.
