@@ -84,7 +84,8 @@ class Parts:
             np.add.at(total, part, mix(mixed))
             hashes = mix(total + mix(np.arange(number, dtype=np.uint64) + U(which << 32)))
             found.append(hashes if (count == 0).sum() > spare else hashes[count > 0])
-        return np.concatenate(found)
+        # 48 bits find the places to look; sets are compared in full there.
+        return np.concatenate(found) & ~U(0xFFFF)
 
 
 def shingle_sets(texts, words: int) -> list[np.ndarray]:
