@@ -17,7 +17,7 @@ from viewlens.llm.decontaminate import contaminated
 from viewlens.llm.near_duplicates import near_duplicate_classes
 from viewlens.llm.repeats import remove_repeats
 from viewlens.llm.toxicity import fit, score_toxicity
-from viewlens.session import scratch_path
+from viewlens.session import checkpoint_dir, scratch_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,12 +31,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Near duplicates share four fifths of their 5-word shingles, so copies with a few edited words go too.
     """
+    checkpoint_dir(spark)
     # A key of its own for each row, since different texts may have one id.
-    rows = docs.dropDuplicates().withColumn("_row", F.xxhash64(*docs.columns))
-    classes = near_duplicate_classes(rows.select("_row", "text"), "_row", words=5, threshold=Fraction(4, 5)).select("_row", F.col("component_id").alias("_class"))
-    ids = rows.select("_row", F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row").alias("_order"))
-    first = classes.join(ids, "_row").groupBy("_class").agg(F.min("_order")["_row"].alias("_row"))
-    return rows.join(first.select("_row"), "_row", "left_semi").select(*docs.columns)
+    rows = docs.withColumn("_row", F.xxhash64(*docs.columns))
+    classes = near_duplicate_classes(rows.select("_row", "text"), "_row", words=5, threshold=Fraction(4, 5)).groupBy("_row").agg(F.first("component_id").alias("_class"), F.count("*").alias("_copies"))
+    classes = classes.join(rows.select("_row", "doc_id").distinct(), "_row").checkpoint()
+    order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row")
+    first = classes.groupBy("_class").agg(F.min(order)["_row"].alias("_row"))
+    kept = rows.join(classes.join(first, "_row", "left_anti").select("_row"), "_row", "left_anti")
+    # Equal rows have one key; the texts of all others need not move to find them.
+    repeated = classes.where("_copies > 1").select("_row")
+    once, more = kept.join(repeated, "_row", "left_anti"), kept.join(repeated, "_row", "left_semi")
+    return once.unionByName(more.dropDuplicates()).select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
