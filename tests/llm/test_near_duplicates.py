@@ -53,7 +53,7 @@ def test_equals_all_pairs(spark, shard_bytes, group):
 
 
 @pytest.mark.parametrize(("words", "threshold"), [(3, Fraction(9, 10)), (5, Fraction(4, 5))])
-def test_linked_sets_share_a_part(words, threshold):
+def test_linked_sets_share_as_many_parts_as_told(words, threshold):
     rng, parts = random.Random(2), Parts(threshold)
     for size in [*range(1, 60), 200, 900]:
         for _ in range(20):
@@ -63,7 +63,8 @@ def test_linked_sets_share_a_part(words, threshold):
             a, b = shingle_sets(pa.array([" ".join(text), " ".join(other)]), words)
             both = len(set(a.tolist()) & set(b.tolist()))
             if both >= threshold * (len(a) + len(b) - both):
-                assert set(parts.of(a).tolist()) & set(parts.of(b).tolist())
+                enough = [all(len(set(x.tolist()) & set(y.tolist())) >= least >= 1 for least in (m, n)) for x, m in parts.of(a) for y, n in parts.of(b)]
+                assert any(enough)
 
 
 def test_looser_limit_equals_all_pairs(spark):

@@ -11,7 +11,8 @@ overlap with any member: if it is too small, the group stays closed; otherwise
 the members are compared one by one, exactly.
 
 1. Each shard of documents asks which of its parts other shards have too, and
-   passes on the sets with such a part. Exact copies count once per shard.
+   passes on the sets with as many of these as linked sets have in common at
+   least. Exact copies count once per shard.
 2. Sets with a common part meet in the group of the set they share one with whose
    parts are the most common: the likely original of edited copies. A large
    group is split; the original goes to every split and joins what is linked
@@ -72,10 +73,13 @@ class Parts:
                 return number + spare, spare
         return number + 1, 1
 
-    def of(self, shingles: np.ndarray) -> np.ndarray:
-        """Hashes of the parts. Empty parts say nothing and are left out, unless there are more of them than spare ones."""
+    def of(self, shingles: np.ndarray) -> list[tuple[np.ndarray, int]]:
+        """For the set's own size and the next smaller one: hashes of the parts, and how many of them a linked set has too.
+
+        Empty parts say nothing and are left out, unless there are more of them than spare ones.
+        """
         if not len(shingles):
-            return shingles
+            return []
         own, found, mixed = self._class(len(shingles)), [], mix(shingles ^ U(0x5851F42D4C957F2D))
         for which in (own, own - 1) if own else (own,):
             number, spare = self._number(which)
@@ -83,9 +87,12 @@ class Parts:
             total, count = np.zeros(number, np.uint64), np.bincount(part, minlength=number)
             np.add.at(total, part, mix(mixed))
             hashes = mix(total + mix(np.arange(number, dtype=np.uint64) + U(which << 32)))
-            found.append(hashes if (count == 0).sum() > spare else hashes[count > 0])
-        # 48 bits find the places to look; sets are compared in full there.
-        return np.concatenate(found) & ~U(0xFFFF)
+            # 48 bits find the places to look; sets are compared in full there.
+            hashes &= ~U(0xFFFF)
+            empty = int((count == 0).sum())
+            # Of all parts, one and the spare ones are equal at least, some of them perhaps because both are empty.
+            found.append((hashes, 1 + spare) if empty > spare else (hashes[count > 0], 1 + spare - empty))
+        return found
 
 
 def shingle_sets(texts, words: int) -> list[np.ndarray]:
@@ -204,8 +211,8 @@ def near_duplicate_classes(
     rows = docs.select(shard_of(id_col, text_col, shards).alias("shard"), F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
     def ask(key, table):
-        hashes = [parts.of(s) for s in {_key(s): s for s in shingle_sets(table["text"], words)}.values()]
-        return send(key[0].as_py(), np.unique(np.concatenate(hashes)), None, buckets)
+        hashes = [h for s in {_key(s): s for s in shingle_sets(table["text"], words)}.values() for h, _ in parts.of(s)]
+        return send(key[0].as_py(), np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes])), None, buckets)
 
     def pick(table, answers):
         sets = shingle_sets(table["text"], words) if table.num_rows else []
@@ -214,11 +221,17 @@ def near_duplicate_classes(
         own = {i: parts.of(sets[i]) for i in first.values() if len(sets[i])}
         shared_parts, data = [None] * len(sets), [None] * len(sets)
         if own:
-            every = Grouped(np.concatenate(list(own.values())))
-            shared = (answered(every.values, answers, buckets) | (every.first != every.last))[every.group]
-            for i, hashes, keep in zip(own, own.values(), np.split(shared, np.cumsum([len(h) for h in own.values()])[:-1]), strict=True):
-                if keep.any():
-                    shared_parts[i], data[i] = hashes[keep].view(np.int64), sets[i].tobytes()
+            every = Grouped(np.concatenate([h for found in own.values() for h, _ in found]))
+            shared, end = (answered(every.values, answers, buckets) | (every.first != every.last))[every.group], 0
+            for i, found in own.items():
+                kept = []
+                for hashes, least in found:
+                    keep, end = shared[end : end + len(hashes)], end + len(hashes)
+                    # Fewer common parts than this are no sign of a link.
+                    if keep.sum() >= least:
+                        kept.append(hashes[keep])
+                if kept:
+                    shared_parts[i], data[i] = np.concatenate(kept).view(np.int64), sets[i].tobytes()
         return pa.table(
             {"id": table["id"], "n": pa.array([len(s) for s in sets], pa.int64()), "key": pa.array([k if len(s) else None for k, s in zip(keys, sets, strict=True)], pa.int64()), "parts": pa.array(shared_parts, pa.list_(pa.int64())), "data": pa.array(data, pa.binary())}
         )
