@@ -9,11 +9,13 @@ their names; the test suite checks one against the other.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlens.operators import audit, events, log_reports, typed_log
+from viewlens.operators.profile import profile
 from viewlens.plans import event_queries as eq
 from viewlens.session import checkpoint_dir
 from viewlens.sources import tables, warehouse
@@ -379,3 +381,8 @@ def report_drift(spark: SparkSession, folder: str) -> DataFrame:
             )
         )
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile of every column of the data set's tables, to know new data before building on it."""
+    return reduce(DataFrame.unionByName, [profile(tables.read_table(spark, folder, name), name) for name in tables.TABLES])
