@@ -1,8 +1,8 @@
-"""Report sink: ``key<TAB>number`` text lines, sorted by key bytes."""
+"""Report files: ``key<TAB>number`` text lines, sorted by key bytes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -29,3 +29,10 @@ def write_report_tsv(report: DataFrame, key: str, metric: str, path: str, single
     else:
         ordered = report.orderBy(key)
     report_lines(ordered, key, metric).write.mode("errorifexists").text(path)
+
+
+def read_report_tsv(spark: SparkSession, path: str) -> DataFrame:
+    """``(key, value)`` of report lines. The last tab of a line ends its key, which may hold others."""
+    number = F.substring_index("value", "\t", -1)
+    key = F.substring("value", F.lit(1), F.length("value") - F.length(number) - 1)
+    return spark.read.text(path, lineSep="\n").select(key.alias("key"), number.cast("long").alias("value"))
