@@ -67,3 +67,13 @@ def test_products_that_go_together_come_first(spark):
     own, plain = recommend.recommend(made_up_views(spark, rows), 3)
     right = lambda found: found.where(F.substring("user_id", 1, 1) == F.substring("product_id", 1, 1)).count() / found.count()
     assert right(own) > 0.8 > right(plain)
+
+
+def test_no_user_gets_a_product_beyond_its_reach(spark):
+    """Made-up users of two kinds: what goes with a product says how high it can score at most."""
+    views = made_up_views(spark, [(f"{kind}{u}", 1440 * d + v, f"{kind}{(u + d + v) % 12}", "c") for kind in "ab" for u in range(60) for d in range(3) for v in range(4)])
+    names = views.select("product_id").distinct().orderBy("product_id").collect()
+    products = spark.createDataFrame([(i + 1, 60 - i, n[0]) for i, n in enumerate(names)], "rank int, viewers long, product_id string")
+    found = recommend._partners(views, products).join(products, "rank").collect()
+    best = {r["rank"]: max(o["lift"] for o in found if o["rank"] == r["rank"]) for r in found}
+    assert found and all(r["reach"] == pytest.approx(r["viewers"] * (1 + best[r["rank"]])) for r in found)
