@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from tests.conftest import assert_same_result, data_folder, duck_for
+from viewlens import session
 from viewlens.operators.profile import profile
 from viewlens.plans import log_queries as lq
 from viewlens.plans import view_queries as vq
@@ -71,3 +72,11 @@ def test_profile_of_ties_and_empty_tables(spark):
     got = {r.column_name: tuple(r)[2:] for r in profile(rows, "t").collect()}
     assert got == {"n": (4, 0, 2, "9", "10", "9", 2), "a.b": (4, 0, 2, "", "b", "", 2), "none": (4, 4, 0, None, None, None, None)}
     assert {tuple(r)[2:] for r in profile(rows.limit(0), "t").collect()} == {(0, 0, 0, None, None, None, None)}
+
+
+def test_more_stored_views_are_summed_in_more_tasks(spark, tmp_folder, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 10)
+    rows = [("web", k, "U1", datetime(2026, 3, 1) + timedelta(days=k % 10), f"P{k}", None, 1, "tv") for k in range(400)]
+    warehouse.save_table(spark.createDataFrame(rows, VIEWS), "rollup_tasks", f"{tmp_folder}/v-0")
+    history.roll_up(spark, "rollup_tasks", "rollup_tasks_history", f"{tmp_folder}/history", 5)
+    assert history.daily_totals(spark, "rollup_tasks", "rollup_tasks_history").rdd.getNumPartitions() >= 40

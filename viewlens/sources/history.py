@@ -8,17 +8,24 @@ before that moment in the view table, afterwards in the history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewlens.session import partitions_for
 from viewlens.sources.view_store import rewrite, table_folder
 
 KEYS = ["view_date", "channel", "product_id", "category", "device_type"]
 
 
-def _daily(views: DataFrame) -> DataFrame:
-    totals = views.groupBy(F.to_date("ts").alias("view_date"), *KEYS[1:])
-    return totals.agg(F.count(F.lit(1)).alias("views"), F.coalesce(F.sum(F.col("duration").cast("long")), F.lit(0)).alias("total_duration"))
+def _dated(views: DataFrame) -> DataFrame:
+    """Each view as a total of its own."""
+    duration = F.coalesce(F.col("duration").cast("long"), F.lit(0)).alias("total_duration")
+    return views.select(F.to_date("ts").alias("view_date"), *KEYS[1:], F.lit(1).cast("long").alias("views"), duration)
+
+
+def _summed(totals: DataFrame, partitions: int, *more: Column) -> DataFrame:
+    totals = totals.repartition(partitions, *KEYS).groupBy(*KEYS)
+    return totals.agg(F.sum("views").alias("views"), F.sum("total_duration").alias("total_duration"), *more)
 
 
 def roll_up(spark: SparkSession, view_table: str, history_table: str, history_path: str, keep_days: int = 28) -> int:
@@ -39,7 +46,7 @@ def roll_up(spark: SparkSession, view_table: str, history_table: str, history_pa
     if moved:
         # An earlier attempt may have stopped before the view table was switched.
         attempt = spark.table(history_table).where(F.col("source") == source).agg(F.coalesce(F.max("attempt"), F.lit(0)) + 1).first()[0]
-        _daily(views.where(old)).withColumns({"source": F.lit(source), "attempt": F.lit(attempt)}).write.insertInto(history_table)
+        _summed(_dated(views.where(old)), partitions_for(views)).withColumns({"source": F.lit(source), "attempt": F.lit(attempt)}).write.insertInto(history_table)
         spark.catalog.refreshTable(history_table)
         rewrite(views.where(~old), view_table)
     return moved
@@ -53,6 +60,7 @@ def daily_totals(spark: SparkSession, view_table: str, history_table: str) -> Da
     history = spark.table(history_table).where(F.col("source") != table_folder(spark, view_table))
     # One row per roll-up: the last attempt is the one that was completed.
     done = history.groupBy("source").agg(F.max("attempt").alias("attempt"))
-    history = history.join(done, ["source", "attempt"], "left_semi").drop("source", "attempt").withColumn("archived", F.lit(True))
-    both = history.unionByName(_daily(spark.table(view_table)).withColumn("archived", F.lit(False)))
-    return both.groupBy(*KEYS).agg(F.sum("views").alias("views"), F.sum("total_duration").alias("total_duration"), F.bool_or("archived").alias("archived"))
+    history = history.join(F.broadcast(done), ["source", "attempt"], "left_semi").drop("source", "attempt").withColumn("archived", F.lit(True))
+    views = spark.table(view_table)
+    both = history.unionByName(_dated(views).withColumn("archived", F.lit(False)))
+    return _summed(both, partitions_for(views, spark.table(history_table)), F.bool_or("archived").alias("archived"))
