@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlens.operators.views import APP, WEB, clean_user
-from viewlens.session import checkpoint_dir
+from viewlens.session import checkpoint_dir, side_by_side
 from viewlens.sources.warehouse import store_typed_log
 
 #: Size of the files that compaction makes.
@@ -118,13 +118,15 @@ class ViewStore:
         A table that has no more files than it needs is left alone. The new files are
         compared with the old ones before the table is switched to them.
         """
-        done = []
-        for label, table, order in (("web_log", self.web_log, ["file_id", "line_id"]), ("app_events", self.app_events, ["received_at", "event_id"])):
+
+        def one(label: str, table: str, order: list[str]) -> tuple:
             rows = self.spark.table(table)
             before, size = data_files(rows)
             needed = -(-size // FILE_BYTES)
             count = rows.count()
             if before > needed:
                 rewrite(rows.repartitionByRange(needed, *order).sortWithinPartitions(*order), table, fingerprint(rows))
-            done.append((label, count, before, *data_files(self.spark.table(table))))
+            return (label, count, before, *data_files(self.spark.table(table)))
+
+        done = side_by_side(self.spark, one, ("web_log", self.web_log, ["file_id", "line_id"]), ("app_events", self.app_events, ["received_at", "event_id"]))
         return self.spark.createDataFrame(done, "table_name string, row_count long, files_before long, files_after long, bytes_after long")
