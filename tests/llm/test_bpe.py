@@ -4,10 +4,12 @@ import hashlib
 import os
 import random
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer as Library
 
+from viewlens.llm import bpe
 from viewlens.llm.bpe import TOKENIZER_FILE, ByteBPE, Tokenizer, encode_documents, token_round_trip
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -50,6 +52,17 @@ def test_column_functions(spark):
     assert encode_documents(df.limit(0)).count() == 0
 
 
+def test_tasks_leave_no_pieces_in_their_worker(spark):
+    df = spark.range(2000, numPartitions=8).selectExpr("concat('word', id, ' and w', id * 7) AS text")
+    assert df.select(Tokenizer(spark).round_trip(df.text).alias("found")).where("found.text = text").count() == 2000
+
+    def kept(batches):
+        for _ in batches:
+            yield pa.record_batch({"n": [sum(len(x) for t in bpe._loaded.values() for x in (t.after_space, t.at_start, t.compatible))]})
+
+    assert {r.n for r in spark.range(8, numPartitions=8).mapInArrow(kept, "n long").collect()} == {0}
+
+
 def test_digests(spark, tmp_folder):
     rows = [(1, "the cat\n sat"), (2, None), (3, "")]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_folder}/documents.parquet")

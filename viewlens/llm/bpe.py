@@ -15,6 +15,7 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-#: Pieces of text whose ids a worker keeps; all are dropped when there are more.
+#: Pieces of text whose ids a task keeps; all are dropped when there are more.
 KEPT_PIECES = 1_000_000
 
 #: How byte-level tokenizers cut a text before merging.
@@ -156,6 +157,11 @@ class ByteBPE:
         parts = self.special_cut.split(text)
         return b"".join(np.array([self.special[p]], "<u4").tobytes() if k % 2 else self._ids(p) if p else b"" for k, p in enumerate(parts))
 
+    def forget(self) -> None:
+        """Drop what was learned from texts; the tables of the file stay."""
+        for learned in (self.after_space, self.at_start, self.compatible):
+            learned.clear()
+
     def decode(self, ids: bytes) -> str:
         tokens = np.frombuffer(ids, "<u4")
         start, length = self.offsets[tokens], self.offsets[tokens + 1] - self.offsets[tokens]
@@ -184,17 +190,22 @@ class Tokenizer:
             text = file.read()
         shared = spark.sparkContext.broadcast((hash(text), text))
 
-        def encode(texts: pa.Array) -> pa.Array:
-            of = _tokenizer(shared).encode
-            return pa.array([of(t.as_py() or "") for t in texts], pa.binary())
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            tokenizer = _tokenizer(shared)
+            try:
+                for texts in batches:
+                    yield pa.array([tokenizer.encode(t.as_py() or "") for t in texts], pa.binary())
+            finally:
+                # The worker lives on, and later tasks of any kind need the memory.
+                tokenizer.forget()
 
         def decode(ids: pa.Array) -> pa.Array:
             of = _tokenizer(shared).decode
             return pa.array([of(i.as_py() or b"") for i in ids], pa.string())
 
-        def both(texts: pa.Array) -> pa.Array:
-            ids = encode(texts)
-            return pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "text"])
+        def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in encode(batches):
+                yield pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "text"])
 
         self._encode, self._decode = F.arrow_udf(encode, "binary"), F.arrow_udf(decode, "string")
         self._both = F.arrow_udf(both, "ids binary, text string")

@@ -38,11 +38,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlens.llm.exchange import SENT_SQL, SHARD_BYTES, Grouped, answered, compare_buckets, send, shard_of, shards_for
-from viewlens.llm.words import RangeHash, U, Words, mix
+from viewlens.llm.words import RangeHash, U, Words, by_size, mix
 from viewlens.session import checkpoint_dir, scratch_path
 
 #: Sets that are compared in one group.
 GROUP = 512
+#: Text that is cut into shingles at once; that takes many times as much memory.
+SLICE = 400_000
 
 
 class Parts:
@@ -95,8 +97,13 @@ class Parts:
         return found
 
 
-def shingle_sets(texts, words: int) -> list[np.ndarray]:
+def shingle_sets(texts: pa.Array | pa.ChunkedArray, words: int) -> list[np.ndarray]:
     """Sorted distinct shingles of each text; a text of fewer words has its whole sequence as one."""
+    chunks = texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]
+    return [own for chunk in chunks for part in by_size(chunk, SLICE) for own in _shingle_sets(part, words)]
+
+
+def _shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     read = Words(texts, lower=True)
     ranges, offsets = RangeHash(read.hashes()), read.offsets
     at = np.arange(len(read.start))
